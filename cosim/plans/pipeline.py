@@ -1,0 +1,74 @@
+"""Composition of pruning and scoring for any graph (ids or labels as keys)."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cosim.operators import prune, similarity
+from cosim.operators.prune import Range
+
+
+@dataclass
+class ScoredGraph:
+    kept: DataFrame        # (src, dst, weight)
+    discarded: DataFrame   # (id, discarded)
+    masses: DataFrame      # (id, kept, discarded)
+    terms: DataFrame       # (i, j, overlap, shared, kept_i, kept_j, discarded_i, discarded_j)
+
+    def scores(self) -> DataFrame:
+        """``(i, j, similarity, error)``"""
+        return similarity.scores(self.terms)
+
+    def distances(self) -> DataFrame:
+        """``(i, j, distance, error)``"""
+        return similarity.relative_l1(self.terms)
+
+
+def prune_graph(
+    edges: DataFrame,
+    vertices: DataFrame | None,
+    cap: int | None = None,
+    vertex_range: Range = None,
+    edge_range: Range = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Kept edges and ``(id, discarded)`` in cap mode (``cap`` set) or weight mode.
+
+    ``vertices=None`` declares that every edge endpoint is a vertex whose
+    weight passes the vertex range (a built graph with range [0, 1]); the
+    endpoint joins are then skipped.
+    """
+    if cap is not None:
+        if vertices is None:
+            kept = prune.top_in_edges(edges, cap)
+            raw = edges.groupBy(F.col("src").alias("id")).agg(F.sum(F.abs("weight")).alias("_raw"))
+            discarded = raw.join(prune.kept_mass(kept), "id", "left").select(
+                "id",
+                F.greatest(F.lit(0.0), F.col("_raw") - F.coalesce(F.col("kept"), F.lit(0.0))).alias("discarded"),
+            )
+            return kept, discarded
+        return prune.prune_by_in_degree(edges, vertices, cap, vertex_range, edge_range)
+    if vertices is None:
+        flagged = edges.withColumn("kept", F.coalesce(prune.in_range(F.col("weight"), edge_range), F.lit(False)))
+        kept = flagged.where("kept").select("src", "dst", "weight")
+        discarded = (
+            flagged.where(~F.col("kept")).groupBy(F.col("src").alias("id"))
+            .agg(F.sum(F.abs("weight")).alias("discarded"))
+        )
+        return kept, discarded
+    return prune.prune_by_weight(prune.edge_triplets(edges, vertices), vertex_range, edge_range)
+
+
+def score_graph(
+    edges: DataFrame,
+    vertices: DataFrame | None,
+    cap: int | None = None,
+    vertex_range: Range = None,
+    edge_range: Range = None,
+) -> ScoredGraph:
+    kept, discarded = prune_graph(edges, vertices, cap, vertex_range, edge_range)
+    masses = prune.vertex_masses(kept, discarded)
+    terms = similarity.score_pruned(kept, masses, cap)
+    return ScoredGraph(kept, discarded, masses, terms)
