@@ -107,7 +107,9 @@ def top_similar_per_label(spark: SparkSession, data_dir: str, top: int = 10) ->
             )
         )
     )
-    w = Window.partitionBy("label").orderBy(F.col("similarity").desc(), F.col("other_label").asc())
+    # Sums of the same terms in another order can differ in the last bit; rank on
+    # 12 decimals so such equal scores tie and fall to the smaller label.
+    w = Window.partitionBy("label").orderBy(F.round("similarity", 12).desc(), F.col("other_label").asc())
     return (
         both.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= top)
