@@ -43,9 +43,13 @@ def labelled(df: DataFrame, *columns: str) -> DataFrame:
     return df.select(F.col("i").alias("label_i"), F.col("j").alias("label_j"), *columns)
 
 
-def capped_scores(spark: SparkSession, data_dir: str, cap: int = CAP) -> DataFrame:
+def capped_scores_of_counts(counts: DataFrame, cap: int = CAP) -> DataFrame:
     """``(label_i, label_j, similarity, error)`` with an in-degree cap, all vertices kept."""
-    return labelled(score_counts(record_counts(spark, data_dir), cap).scores(), "similarity", "error")
+    return labelled(score_counts(counts, cap).scores(), "similarity", "error")
+
+
+def capped_scores(spark: SparkSession, data_dir: str, cap: int = CAP) -> DataFrame:
+    return capped_scores_of_counts(record_counts(spark, data_dir), cap)
 
 
 def score_similarity_capped(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

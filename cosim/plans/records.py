@@ -79,6 +79,18 @@ def labelled_edges(counts: DataFrame, vocab: DataFrame) -> DataFrame:
     )
 
 
+def labelled_vertices_by_label(counts: DataFrame) -> DataFrame:
+    """``(label, weight)`` without ids."""
+    return build.vertex_weights(counts)
+
+
+def labelled_edges_by_label(counts: DataFrame) -> DataFrame:
+    """``(src_label, dst_label, weight)`` without ids."""
+    return build.conditional_edges(counts).select(
+        F.col("src").alias("src_label"), F.col("dst").alias("dst_label"), "weight"
+    )
+
+
 def vertex_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = record_counts(spark, data_dir)
     return labelled_vertices(counts, build.vocabulary(counts))

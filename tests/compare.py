@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -30,10 +31,14 @@ def _value(v):
         return tuple(v.tolist())
     if isinstance(v, list):
         return tuple(v)
-    if hasattr(v, "item"):
+    if hasattr(v, "item") and not isinstance(v, pd.Timestamp):
         return v.item()
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
     return v
 
 
