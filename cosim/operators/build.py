@@ -21,6 +21,15 @@ from pyspark.sql import functions as F
 from cosim.operators.numbering import dense_ids
 
 
+def merge_repeats(counts: DataFrame) -> DataFrame:
+    """Sum repeated (context, focus) rows into one.
+
+    On the output of a pair-count aggregation the rows are already hash
+    partitioned by the pair, so this adds no shuffle.
+    """
+    return counts.groupBy("context", "focus").agg(F.sum("count").alias("count"))
+
+
 def total_count(counts: DataFrame) -> DataFrame:
     """One row: ``total`` = T (0 for no pairs)."""
     return counts.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("total"))
@@ -38,6 +47,7 @@ def conditional_edges(counts: DataFrame) -> DataFrame:
     many contexts is a skewed join key that AQE splits, and a small ``n`` table
     is broadcast by AQE after its size is measured at run time.
     """
+    counts = merge_repeats(counts)
     n = focus_counts(counts).withColumnRenamed("count", "_n")
     return counts.join(n, "focus").select(
         F.col("focus").alias("src"),
