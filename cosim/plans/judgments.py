@@ -60,32 +60,35 @@ def judgment_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def similarity_threshold_from_judgments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The threshold with the best F1 among 0 and every judged pair's score.
 
-    Positives and negatives are counted per distinct score, then accumulated
-    from the top score down; that running sum is ordered in one task, over at
-    most one row per judged pair.
+    Positives and negatives are counted per distinct score and accumulated
+    from the top score down in one pass over one evaluation of the scores
+    (floating sums may differ in the last bit between evaluations, so scores
+    are never matched across two of them).  The running sum is ordered in one
+    task over at most one row per judged pair.
     """
-    scored = scored_judgments(spark, data_dir).withColumn("score", F.coalesce("similarity", F.lit(0.0)))
-    per_score = scored.groupBy("score").agg(
-        F.sum(F.col("verdict").cast("bigint")).alias("pos"),
-        F.sum((~F.col("verdict")).cast("bigint")).alias("neg"),
+    scored = scored_judgments(spark, data_dir).select(
+        F.coalesce("similarity", F.lit(0.0)).alias("score"),
+        F.col("verdict").cast("bigint").alias("pos"),
+        (~F.col("verdict")).cast("bigint").alias("neg"),
     )
-    totals = scored.agg(
-        F.sum(F.col("verdict").cast("bigint")).alias("P"), F.count(F.lit(1)).alias("N")
+    zero = spark.range(1).select(
+        F.lit(0.0).alias("score"), F.lit(0).cast("bigint").alias("pos"), F.lit(0).cast("bigint").alias("neg")
     )
-    candidates = per_score.select("score").unionByName(
-        scored.sparkSession.range(1).select(F.lit(0.0).alias("score"))
-    ).distinct()
+    per_score = scored.unionByName(zero).groupBy("score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     above = Window.orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
     # tp(t) / fp(t): positives / negatives with score strictly above t.
-    cum = candidates.join(per_score, "score", "left").select(
+    cum = per_score.select(
         "score",
         F.coalesce(F.sum("pos").over(above), F.lit(0)).alias("tp"),
         F.coalesce(F.sum("neg").over(above), F.lit(0)).alias("fp"),
+        F.sum("pos").over(everything).alias("P"),
+        F.sum(F.col("pos") + F.col("neg")).over(everything).alias("N"),
     )
-    f1 = cum.crossJoin(totals).select(
+    f1 = cum.select(
         F.col("score").alias("t"),
         F.try_divide(2.0 * F.col("tp"), 2.0 * F.col("tp") + F.col("fp") + (F.col("P") - F.col("tp"))).alias("f1"),
-        F.col("N").alias("judged_pairs"),
+        F.col("N").cast("bigint").alias("judged_pairs"),
     )
     return f1.orderBy(F.col("f1").desc_nulls_last(), F.col("t").asc()).limit(1)
 
