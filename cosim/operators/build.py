@@ -43,11 +43,12 @@ def focus_counts(counts: DataFrame) -> DataFrame:
 def conditional_edges(counts: DataFrame) -> DataFrame:
     """``(src, dst, weight)`` with src = focus y, dst = context x, weight = c(x,y)/n(y).
 
+    ``counts`` must hold each (context, focus) once (see :func:`merge_repeats`).
+
     ``n(y)`` is a partial/final aggregate joined back on the focus; a focus with
     many contexts is a skewed join key that AQE splits, and a small ``n`` table
     is broadcast by AQE after its size is measured at run time.
     """
-    counts = merge_repeats(counts)
     n = focus_counts(counts).withColumnRenamed("count", "_n")
     return counts.join(n, "focus").select(
         F.col("focus").alias("src"),
@@ -77,8 +78,14 @@ def vertex_weights(counts: DataFrame) -> DataFrame:
     )
 
 
-def build_graph(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Label-keyed graph: vertices ``(label, weight)``, edges ``(src, dst, weight)``."""
+def build_graph(counts: DataFrame, unique: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Label-keyed graph: vertices ``(label, weight)``, edges ``(src, dst, weight)``.
+
+    Repeated (context, focus) rows are summed first unless ``unique`` says the
+    counts come from a pair-count aggregation already.
+    """
+    if not unique:
+        counts = merge_repeats(counts)
     return vertex_weights(counts), conditional_edges(counts)
 
 

@@ -21,12 +21,30 @@ pairs need no further joins.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Destinations with more in-edges than this are split into blocks before the
 # self-join so that no task pairs up more than about BLOCK**2 edges.
 BLOCK = 1024
+# Pair rows one join task should produce; the join is partitioned by its output
+# size, which Spark's adaptive execution cannot see (it sizes by input bytes).
+ROWS_PER_TASK = 2_000_000
+MAX_PARTITIONS = 200_000
+
+
+def pairing_partitions(degree: DataFrame) -> int:
+    """Partitions for the self-join: its exact row count Σ n(n-1)/2 over
+    destinations of in-degree n, divided by :data:`ROWS_PER_TASK`.
+
+    One number reaches the driver.
+    """
+    n = F.col("_n").cast("double")
+    rows = degree.agg(F.sum(n * (n - 1) / 2)).first()[0] or 0.0
+    base = degree.sparkSession.sparkContext.defaultParallelism
+    return int(max(base, min(MAX_PARTITIONS, math.ceil(rows / ROWS_PER_TASK))))
 
 
 def overlap_term(w_i: Column, w_j: Column) -> Column:
@@ -73,8 +91,11 @@ def shared_context_pairs(
     hot context is spread over many tasks instead of one.
     """
     payload = payload or []
+    degree = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("_n"))
+    parts = pairing_partitions(degree)
     if max_in_degree is not None and max_in_degree <= BLOCK:
         left, right = _sides(edges, payload)
+        left, right = left.repartition(parts, "dst"), right.repartition(parts, "dst")
         joined = left.join(right, "dst").where(F.col("l_src") < F.col("r_src"))
         return joined.select(
             "dst",
@@ -86,7 +107,6 @@ def shared_context_pairs(
             *[F.col(f"r_{p}").alias(f"{p}_j") for p in payload],
         )
 
-    degree = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("_n"))
     blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(BLOCK))).cast("int")
     tagged = (
         edges.join(degree, "dst")
@@ -101,7 +121,9 @@ def shared_context_pairs(
     right = right.withColumn("_y", F.col("r__blk")).withColumn(
         "_x", F.explode(F.sequence(F.lit(0), F.col("r__blk")))
     )
-    joined = left.join(right, ["dst", "_x", "_y"]).where(
+    key = ["dst", "_x", "_y"]
+    left, right = left.repartition(parts, *key), right.repartition(parts, *key)
+    joined = left.join(right, key).where(
         (F.col("_x") < F.col("_y")) | (F.col("l_src") < F.col("r_src"))
     )
     return joined.select(*_oriented(payload)).drop("_blk_i", "_blk_j", "_b_i", "_b_j")

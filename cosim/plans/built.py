@@ -15,25 +15,29 @@ from cosim.operators.export import threshold_pairs
 from cosim.operators.numbering import dense_ids
 from cosim.plans.pipeline import ScoredGraph, score_graph
 from cosim.plans.records import record_counts
-from cosim.session import fresh_dir
+from cosim.session import fresh_dir, materialize
 from cosim.sources import writers
 
 CAP = 100
 
 
-def label_graph(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Vertices ``(id, weight)`` and edges ``(src, dst, weight)`` keyed by label."""
-    vertices, edges = build.build_graph(counts)
+def label_graph(counts: DataFrame, unique: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Vertices ``(id, weight)`` and edges ``(src, dst, weight)`` keyed by label.
+
+    ``unique`` declares that each (context, focus) occurs once in ``counts``.
+    """
+    vertices, edges = build.build_graph(counts, unique)
     return vertices.withColumnRenamed("label", "id"), edges
 
 
-def score_counts(counts: DataFrame, cap: int | None = CAP, vertex_range=None, edge_range=None) -> ScoredGraph:
+def score_counts(counts: DataFrame, cap: int | None = CAP, vertex_range=None, edge_range=None,
+                 unique: bool = False) -> ScoredGraph:
     """Score a label-keyed built graph.
 
     Built vertex weights lie in (0, 1], so a vertex range that contains
     [0, 1] is passed as ``None`` and costs nothing.
     """
-    vertices, edges = label_graph(counts)
+    vertices, edges = label_graph(counts, unique)
     needs_vertices = vertex_range is not None and (vertex_range[0] > 0 or vertex_range[1] < 1)
     return score_graph(edges, vertices if needs_vertices else None, cap,
                        vertex_range if needs_vertices else None, edge_range)
@@ -45,7 +49,7 @@ def labelled(df: DataFrame, *columns: str) -> DataFrame:
 
 def capped_scores_of_counts(counts: DataFrame, cap: int = CAP) -> DataFrame:
     """``(label_i, label_j, similarity, error)`` with an in-degree cap, all vertices kept."""
-    return labelled(score_counts(counts, cap).scores(), "similarity", "error")
+    return labelled(score_counts(counts, cap, unique=True).scores(), "similarity", "error")
 
 
 def capped_scores(spark: SparkSession, data_dir: str, cap: int = CAP) -> DataFrame:
@@ -60,7 +64,7 @@ def score_similarity_capped(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def score_similarity_weight_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = score_counts(record_counts(spark, data_dir), None, (1e-5, 1.0), (0.01, 1.0))
+    scored = score_counts(record_counts(spark, data_dir), None, (1e-5, 1.0), (0.01, 1.0), unique=True)
     return labelled(scored.scores(), "similarity", "error")
 
 
@@ -76,8 +80,8 @@ def labelled_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_scores(counts: DataFrame) -> DataFrame:
     """Unpruned ``(label_i, label_j, similarity)``; hot contexts are split into blocks."""
-    _, edges = label_graph(counts)
-    return labelled(similarity.exact_similarity(edges), "similarity")
+    _, edges = label_graph(counts, unique=True)
+    return labelled(similarity.exact_similarity(materialize(edges)), "similarity")
 
 
 def exact_similarity_unpruned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +91,7 @@ def exact_similarity_unpruned(spark: SparkSession, data_dir: str) -> DataFrame:
 def pruning_error_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores at cap 20 against the exact scores of the same pairs."""
     counts = record_counts(spark, data_dir)
-    pruned = labelled(score_counts(counts, 20).scores(), "similarity", "error").where(
+    pruned = labelled(score_counts(counts, 20, unique=True).scores(), "similarity", "error").where(
         F.col("similarity").isNotNull()
     )
     exact = exact_scores(counts).withColumnRenamed("similarity", "exact")
@@ -142,7 +146,7 @@ def cap_sweep_summary(spark: SparkSession, data_dir: str, caps=(10, 20, 50, 100,
     counts = record_counts(spark, data_dir)
     parts = []
     for k in caps:
-        scored = score_counts(counts, k)
+        scored = score_counts(counts, k, unique=True)
         kept = scored.kept.agg(F.count(F.lit(1)).alias("kept_edges"))
         stats = scored.scores().agg(
             F.count(F.lit(1)).alias("scored_pairs"),
@@ -171,13 +175,13 @@ def month_scores(spark: SparkSession, data_dir: str, cap: int = CAP) -> DataFram
     valid = rec.valid_records(
         tables.pair_records(spark, data_dir, "rec_id", "context", "focus", "count", "observed_at")
     ).withColumn("month", F.date_format("observed_at", "yyyy-MM"))
-    counts = valid.groupBy("month", "context", "focus").agg(F.sum("count").alias("count"))
+    counts = materialize(valid.groupBy("month", "context", "focus").agg(F.sum("count").alias("count")))
     keyed = counts.select(
         F.struct("month", F.col("context").alias("label")).alias("context"),
         F.struct("month", F.col("focus").alias("label")).alias("focus"),
         "count",
     )
-    s = score_counts(keyed, cap).scores()
+    s = score_counts(keyed, cap, unique=True).scores()
     return s.select(
         F.col("i.month").alias("month"),
         F.col("i.label").alias("label_i"),
@@ -222,7 +226,7 @@ def label_components(spark: SparkSession, counts: DataFrame, scored: ScoredGraph
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = record_counts(spark, data_dir)
-    comp = label_components(spark, counts, score_counts(counts, CAP))
+    comp = label_components(spark, counts, score_counts(counts, CAP, unique=True))
     vocab = build.vocabulary(counts)
     sizes = comp.groupBy("component_label").agg(F.count(F.lit(1)).alias("size"))
     return sizes.join(vocab.select(F.col("label").alias("component_label"), F.col("id").alias("component")),
@@ -235,7 +239,7 @@ def largest_cluster_members(spark: SparkSession, data_dir: str, top: int = 10) -
     Only the ``top`` clusters' members are gathered, each into one array row.
     """
     counts = record_counts(spark, data_dir)
-    comp = label_components(spark, counts, score_counts(counts, CAP))
+    comp = label_components(spark, counts, score_counts(counts, CAP, unique=True))
     vocab = build.vocabulary(counts)
     sizes = comp.groupBy("component_label").agg(F.count(F.lit(1)).alias("size")).join(
         vocab.select(F.col("label").alias("component_label"), F.col("id").alias("component")), "component_label"
@@ -254,7 +258,7 @@ def largest_cluster_members(spark: SparkSession, data_dir: str, top: int = 10) -
 
 def _cluster_export(spark: SparkSession, data_dir: str):
     counts = record_counts(spark, data_dir)
-    scored = score_counts(counts, CAP)
+    scored = score_counts(counts, CAP, unique=True)
     comp = label_components(spark, counts, scored)
     vocab = build.vocabulary(counts)
     sims = threshold_pairs(scored.scores(), 0.0)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cosim.operators import build, components, similarity
 from cosim.plans.pipeline import score_graph
+from cosim.session import materialize
 from cosim.sources import tables
 
 # Maximal runs of Unicode letters.
@@ -37,13 +38,13 @@ def word_bigrams(docs: DataFrame) -> DataFrame:
 
 
 def _label_scores(counts: DataFrame, cap, vertex_range) -> DataFrame:
-    vertices, edges = build.build_graph(counts)
+    vertices, edges = build.build_graph(counts, unique=True)
     vertices = vertices.withColumnRenamed("label", "id")
     return score_graph(edges, vertices if vertex_range else None, cap, vertex_range)
 
 
 def word_scores(spark: SparkSession, data_dir: str):
-    counts = word_bigrams(tables.read_table(spark, data_dir, "documents", "text"))
+    counts = materialize(word_bigrams(tables.read_table(spark, data_dir, "documents", "text")))
     return counts, _label_scores(counts, 20, (1e-4, 1.0))
 
 
@@ -58,7 +59,7 @@ def word_context_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept words grouped into components of the scored pairs."""
     counts, scored = word_scores(spark, data_dir)
-    vertices, _ = build.build_graph(counts)
+    vertices, _ = build.build_graph(counts, unique=True)
     kept = vertices.where(F.col("weight").between(1e-4, 1.0)).select(F.col("label").alias("id"))
     comp = components.connected_components(kept, scored.terms.select("i", "j"))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
@@ -74,12 +75,12 @@ def _part_supplier_counts(spark: SparkSession, data_dir: str, parts_as_context:
     part = F.concat(F.lit("p"), F.col("l_partkey").cast("string"))
     supp = F.concat(F.lit("s"), F.col("l_suppkey").cast("string"))
     ctx, foc = (part, supp) if parts_as_context else (supp, part)
-    return li.groupBy(ctx.alias("context"), foc.alias("focus")).agg(F.count(F.lit(1)).alias("count"))
+    return materialize(li.groupBy(ctx.alias("context"), foc.alias("focus")).agg(F.count(F.lit(1)).alias("count")))
 
 
 def _exact(counts: DataFrame) -> DataFrame:
-    _, edges = build.build_graph(counts)
-    return similarity.exact_similarity(edges).select(
+    _, edges = build.build_graph(counts, unique=True)
+    return similarity.exact_similarity(materialize(edges)).select(
         F.col("i").alias("label_i"), F.col("j").alias("label_j"), "similarity", F.lit(0.0).alias("error")
     )
 
@@ -132,4 +133,4 @@ def event_transitions(events: DataFrame, bucket: str = "hour") -> DataFrame:
 def event_type_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event types compared by the types that precede them; identical rows count once."""
     events = tables.read_table(spark, data_dir, "events")
-    return _exact(event_transitions(events))
+    return _exact(materialize(event_transitions(events)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cosim.operators import prune, similarity
 from cosim.operators.prune import Range
+from cosim.session import materialize
 
 
 @dataclass
@@ -68,7 +69,11 @@ def score_graph(
     vertex_range: Range = None,
     edge_range: Range = None,
 ) -> ScoredGraph:
+    # Pruning reads the edges twice (kept edges and total out-mass) and the
+    # kept edges feed both the masses and the self-join: compute each once.
+    edges = materialize(edges)
     kept, discarded = prune_graph(edges, vertices, cap, vertex_range, edge_range)
+    kept = materialize(kept)
     masses = prune.vertex_masses(kept, discarded)
     terms = similarity.score_pruned(kept, masses, cap)
     return ScoredGraph(kept, discarded, masses, terms)

@@ -26,3 +26,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/cosim/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Cut the lineage of a DataFrame that several branches of a plan read.
+
+    A reliable checkpoint in ``spark.checkpoint.dir`` is computed once, read by
+    every branch, and survives the loss of the executors that wrote it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
