@@ -65,10 +65,11 @@ def is_star_forest(edges: DataFrame) -> bool:
     per_vertex = roles.groupBy("v").agg(
         F.max("is_hi").alias("hi_role"),
         F.min("is_hi").alias("lo_role"),
-        F.count_distinct("p").alias("parents"),
+        F.min("p").alias("first_parent"),
+        F.max("p").alias("last_parent"),
     )
     bad = per_vertex.where(
-        ((F.col("hi_role") == 1) & (F.col("lo_role") == 0)) | (F.col("parents") > 1)
+        ((F.col("hi_role") == 1) & (F.col("lo_role") == 0)) | (F.col("first_parent") != F.col("last_parent"))
     )
     return bad.limit(1).count() == 0
 
@@ -100,11 +101,16 @@ def star_edges(
     Raises :class:`NotConverged` after ``max_rounds`` rounds.
     """
     start = last_saved_round(spark, state_dir)
+    rounds_here = 0
     if start is None:
-        undirected(pairs).write.mode("overwrite").parquet(_round_path(state_dir, 0))
-        start = 0
+        # A star forest is a fixed point of a round, so the first round runs
+        # straight from the pairs without checking or saving them.
+        if stop_after is not None and stop_after < 1:
+            raise InterruptedError("stopped before the first round")
+        small_star(large_star(undirected(pairs))).write.mode("overwrite").parquet(_round_path(state_dir, 1))
+        start = 1
+        rounds_here = 1
     current = spark.read.parquet(_round_path(state_dir, start))
-    rounds_here = 0
     n = start
     while True:
         if is_star_forest(current):

@@ -259,14 +259,16 @@ def largest_cluster_members(spark: SparkSession, data_dir: str, top: int = 10) -
 def _cluster_export(spark: SparkSession, data_dir: str):
     counts = record_counts(spark, data_dir)
     scored = score_counts(counts, CAP, unique=True)
-    comp = label_components(spark, counts, scored)
+    # Components, nodes and links all read the scored pairs: score them once.
+    scored.terms = materialize(scored.terms)
+    comp = materialize(label_components(spark, counts, scored))
     vocab = build.vocabulary(counts)
-    sims = threshold_pairs(scored.scores(), 0.0)
+    sims = materialize(threshold_pairs(scored.scores(), 0.0))
     ends = sims.select(F.explode(F.array("i", "j")).alias("label")).distinct()
     comp_ids = comp.join(vocab.select(F.col("label").alias("component_label"), F.col("id").alias("group")),
                          "component_label")
     ranked = dense_ids(ends, "label", "index")
-    nodes = ranked.join(comp_ids, "label").select("index", F.col("label").alias("name"), "group")
+    nodes = materialize(ranked.join(comp_ids, "label").select("index", F.col("label").alias("name"), "group"))
     idx = ranked.select("label", "index")
     links = (
         sims.join(idx.select(F.col("label").alias("i"), F.col("index").alias("source")), "i")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cosim.operators import components, export, prune, similarity
 from cosim.plans.pipeline import ScoredGraph, score_graph
-from cosim.session import fresh_dir
+from cosim.session import fresh_dir, materialize
 from cosim.sources import tables, writers
 
 VERTEX_RANGE = (1e-6, 1.0)
@@ -142,10 +142,11 @@ def resume_components_after_stop(spark: SparkSession, data_dir: str, state_dir:
 
 
 def _export(spark: SparkSession, data_dir: str):
-    pairs = threshold_similarity(spark, data_dir)
+    # Nodes and links both read the thresholded pairs: compute them once.
+    pairs = materialize(threshold_similarity(spark, data_dir))
     clusters = tables.read_table(spark, data_dir, "cluster_assignments", "id", "component")
     labels = supplied_vertices(spark, data_dir).select("id", "label")
-    nodes = export.export_nodes(pairs, labels, clusters)
+    nodes = materialize(export.export_nodes(pairs, labels, clusters))
     links = export.export_links(pairs, nodes)
     return nodes, links
 
