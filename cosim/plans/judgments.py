@@ -124,16 +124,19 @@ def similar_pair_classifier(spark: SparkSession, data_dir: str, seed: int = 7) -
             F.when(F.pmod(F.xxhash64("label_i", "label_j", F.lit(seed)), F.lit(5)) == 0, F.lit("test")).otherwise(F.lit("train")),
         )
     )
-    assembler = VectorAssembler(
-        inputCols=["similarity", "error", "weight_i", "weight_j", "scored"], outputCol="features"
-    )
-    data = assembler.transform(feats)
-    model = LogisticRegression(maxIter=50, regParam=0.01).fit(data.where(F.col("split") == "train"))
-    from pyspark.ml.functions import vector_to_array
-
-    out = model.transform(data)
-    return out.select(
+    columns = ["similarity", "error", "weight_i", "weight_j", "scored"]
+    assembler = VectorAssembler(inputCols=columns, outputCol="features")
+    train = assembler.transform(feats.where(F.col("split") == "train"))
+    model = LogisticRegression(maxIter=50, regParam=0.01).fit(train)
+    # Score with the fitted coefficients as a column expression: the same
+    # sigmoid of the linear margin as the model's transform, kept in codegen
+    # and free of the model object (whose training summary holds the session).
+    margin = F.lit(float(model.intercept))
+    for name, w in zip(columns, model.coefficients.toArray()):
+        margin = margin + F.lit(float(w)) * F.col(name)
+    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    return feats.select(
         "label_i", "label_j", "split", (F.col("label") > 0.5).alias("verdict"),
-        vector_to_array("probability").getItem(1).alias("probability"),
-        (F.col("prediction") > 0.5).alias("predicted"),
+        probability.alias("probability"),
+        (probability > 0.5).alias("predicted"),
     )
