@@ -7,6 +7,8 @@ dense ids, and the id encoding joins are needed only where ids are output.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -144,21 +146,26 @@ def in_degree_fanout(spark: SparkSession, data_dir: str, cap: int = CAP) -> Data
 def cap_sweep_summary(spark: SparkSession, data_dir: str, caps=(10, 20, 50, 100, 200)) -> DataFrame:
     """Kept edges, scored pairs and error statistics for several caps."""
     counts = record_counts(spark, data_dir)
-    parts = []
+    kept_parts, stat_parts = [], []
     for k in caps:
         scored = score_counts(counts, k, unique=True)
-        kept = scored.kept.agg(F.count(F.lit(1)).alias("kept_edges"))
-        stats = scored.scores().agg(
-            F.count(F.lit(1)).alias("scored_pairs"),
-            F.avg("similarity").alias("mean_similarity"),
-            F.avg("error").alias("mean_error"),
-            F.max("error").alias("max_error"),
+        tag = F.lit(k).cast("int").alias("k")
+        kept_parts.append(scored.kept.agg(F.count(F.lit(1)).alias("kept_edges")).select(tag, "*"))
+        stat_parts.append(
+            scored.scores()
+            .agg(
+                F.count(F.lit(1)).alias("scored_pairs"),
+                F.avg("similarity").alias("mean_similarity"),
+                F.avg("error").alias("mean_error"),
+                F.max("error").alias("max_error"),
+            )
+            .select(tag, "*")
         )
-        parts.append(kept.crossJoin(stats).select(F.lit(k).cast("int").alias("k"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    kept = reduce(DataFrame.unionByName, kept_parts)
+    stats = reduce(DataFrame.unionByName, stat_parts)
+    return kept.join(stats, "k").select(
+        "k", "kept_edges", "scored_pairs", "mean_similarity", "mean_error", "max_error"
+    )
 
 
 # ---------------------------------------------------------------- months
