@@ -24,11 +24,16 @@ def word_bigrams(docs: DataFrame) -> DataFrame:
     partial/final count per pair.
     """
     words = docs.select(F.regexp_extract_all(F.lower(F.col("text")), F.lit(WORD), 0).alias("w"))
-    pairs = words.where(F.size("w") > 1).select(
+    # A text of fewer than two words gives a null array, which explodes to no
+    # rows; guarding inside the expression keeps the extraction to one pass.
+    pairs = words.select(
         F.explode(
-            F.transform(
-                F.sequence(F.lit(1), F.size("w") - 1),
-                lambda k: F.struct(F.element_at("w", k).alias("context"), F.element_at("w", k + 1).alias("focus")),
+            F.when(
+                F.size("w") > 1,
+                F.transform(
+                    F.sequence(F.lit(1), F.size("w") - 1),
+                    lambda k: F.struct(F.element_at("w", k).alias("context"), F.element_at("w", k + 1).alias("focus")),
+                ),
             )
         ).alias("p")
     )
@@ -44,7 +49,8 @@ def _label_scores(counts: DataFrame, cap, vertex_range) -> DataFrame:
 
 
 def word_scores(spark: SparkSession, data_dir: str):
-    counts = materialize(word_bigrams(tables.read_table(spark, data_dir, "documents", "text")))
+    docs = tables.spread_scan(tables.read_table(spark, data_dir, "documents", "text"))
+    counts = materialize(word_bigrams(docs))
     return counts, _label_scores(counts, 20, (1e-4, 1.0))
 
 
