@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cosim.plans.built import capped_scores
 from cosim.plans.records import record_counts
+from cosim.session import materialize
 from cosim.sources import tables
 
 THRESHOLDS = tuple(round(0.1 * k, 1) for k in range(1, 10))
@@ -124,6 +125,9 @@ def similar_pair_classifier(spark: SparkSession, data_dir: str, seed: int = 7) -
             F.when(F.pmod(F.xxhash64("label_i", "label_j", F.lit(seed)), F.lit(5)) == 0, F.lit("test")).otherwise(F.lit("train")),
         )
     )
+    # Fitting and scoring both read the features; checkpoint them so the
+    # pair scores behind them are computed once.
+    feats = materialize(feats)
     columns = ["similarity", "error", "weight_i", "weight_j", "scored"]
     assembler = VectorAssembler(inputCols=columns, outputCol="features")
     train = assembler.transform(feats.where(F.col("split") == "train"))
