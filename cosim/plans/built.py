@@ -204,7 +204,8 @@ def similarity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similarity_change_between_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month with a preceding month: every pair scored in either, and the change."""
-    sims = month_scores(spark, data_dir)
+    # Read three times below (both sides of the comparison and the month list).
+    sims = materialize(month_scores(spark, data_dir))
     next_month = F.date_format(F.add_months(F.to_date(F.concat(F.col("month"), F.lit("-01"))), 1), "yyyy-MM")
     current = sims.select("month", "label_i", "label_j", F.col("similarity").alias("current"))
     previous = sims.select(next_month.alias("month"), "label_i", "label_j", F.col("similarity").alias("previous"))
