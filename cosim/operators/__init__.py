@@ -1 +1 @@
-"""DataFrame-in, DataFrame-out operators of the similarity pipeline."""
+"""DataFrame-in, DataFrame-out operators of the similarity jobs."""

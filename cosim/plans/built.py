@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cosim.operators import build, components, similarity
 from cosim.operators.export import threshold_pairs
 from cosim.operators.numbering import dense_ids
-from cosim.plans.pipeline import ScoredGraph, score_graph
+from cosim.plans.scoring import ScoredGraph, score_graph
 from cosim.plans.records import record_counts
 from cosim.session import fresh_dir, materialize
 from cosim.sources import writers

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cosim.operators import build, components, similarity
-from cosim.plans.pipeline import score_graph
+from cosim.plans.scoring import score_graph
 from cosim.session import materialize
 from cosim.sources import tables
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cosim.operators import components, export, prune, similarity
-from cosim.plans.pipeline import ScoredGraph, score_graph
+from cosim.plans.scoring import ScoredGraph, score_graph
 from cosim.session import fresh_dir, materialize
 from cosim.sources import tables, writers
 

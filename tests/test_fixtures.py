@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cosim.operators import build, components, export, similarity
 from cosim.operators.numbering import dense_ids
 from cosim.plans.built import label_graph, score_counts
-from cosim.plans.pipeline import score_graph
+from cosim.plans.scoring import score_graph
 
 LINKS = "ab ac ad ae bf bg cf cg df dg eg".split()
 
