@@ -164,7 +164,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.withColumn("score", score(F.col("text").cast("string")))
 
 
-def keep_ordinary(documents: DataFrame, labels: DataFrame, threshold: float = 0.7, most: int = 3_000) -> DataFrame:
+def keep_ordinary(documents: DataFrame, labels: DataFrame, threshold: float = 0.7, most: int = 2_000) -> DataFrame:
     """``documents`` without those that score ``threshold`` or more."""
     model = fit_toxicity(labelled_sample(documents, labels, "toxic", most))
     return score_toxicity(documents, model).where(F.col("score") < threshold).select(documents.columns)
@@ -175,7 +175,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents", "doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     labels = read_table(spark, data_dir, "labels", "doc_id", "toxic").where(~held_out)
-    model = fit_toxicity(labelled_sample(documents, labels, "toxic", 3_000))
+    model = fit_toxicity(labelled_sample(documents, labels, "toxic", 2_000))
     scored = score_toxicity(documents, model)
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
