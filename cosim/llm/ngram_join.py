@@ -38,10 +38,15 @@ from cosim.sources.tables import read_table
 SKETCH_WORDS = 16
 BUCKET_BITS = 18
 SMALL = 13  # sizes for which a profile keeps the whole set
+# A sketch of b bits tells sets apart while their allowed difference is well below
+# b / 2, so sets over LARGE are compared again with wide sketches.
+WIDE_WORDS = 256
+LARGE = 1_000
 BLOCK_ROWS = 1024
+ID_BITS = 1 << 23
 BLOCK_SHINGLES = 1 << 20
 
-_PROFILE = "doc_id long, n long, set_a long, set_b long, sketch binary, prefix array<long>, small array<long>"
+_PROFILE = "doc_id long, n long, set_a long, set_b long, sketch binary, wide binary, prefix array<long>, small array<long>"
 
 
 def _signed(h: np.ndarray) -> np.ndarray:
@@ -82,6 +87,19 @@ def _ordered(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(1)) | (late.astype(np.uint64) << np.uint64(63))
 
 
+def _parity(rows: np.ndarray, elements: np.ndarray, n: int, words: int) -> np.ndarray:
+    """For each of ``n`` sets, whether it holds an odd number of elements of each class."""
+    sketches = np.full(n, None, dtype=object)
+    step = max(1, (1 << 22) // (64 * words))
+    for first in range(0, n, step):
+        last = min(first + step, n)
+        a, b = np.searchsorted(rows, [first, last])
+        at = (rows[a:b] - first) * 64 * words + (elements[a:b] % np.uint64(64 * words)).astype(np.int64)
+        bits = np.packbits((np.bincount(at, minlength=(last - first) * 64 * words) & 1).astype(np.uint8))
+        sketches[first:last] = [row.tobytes() for row in bits.reshape(last - first, 8 * words)]
+    return sketches
+
+
 def _profiles(texts: DataFrame, width: int, percent: int, frequent: np.ndarray) -> DataFrame:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,9 +115,11 @@ def _profiles(texts: DataFrame, width: int, percent: int, frequent: np.ndarray)
                 some = n > 0
                 set_a = np.where(some, np.bitwise_xor.reduceat(full, at), 0)
                 set_b = np.where(some, np.add.reduceat(full * np.uint64(0x94D049BB133111EB) >> np.uint64(3), at), 0)
-                bits = np.bincount(rows * 64 * SKETCH_WORDS + (elements % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=len(n) * 64 * SKETCH_WORDS) & 1
-                sketch = np.packbits(bits.astype(np.uint8)).tobytes()
-                size = 8 * SKETCH_WORDS
+                sketch = _parity(rows, elements, len(n), SKETCH_WORDS)
+                large = np.flatnonzero(n > LARGE)
+                own = n[rows] > LARGE
+                wide = np.full(len(n), None, dtype=object)
+                wide[large] = _parity(np.searchsorted(large, rows[own]), elements[own], len(large), WIDE_WORDS)
                 prefix = n - -(-percent * n // 100) + 1
                 early = place < prefix[rows]
                 light = n[rows] <= SMALL
@@ -109,16 +129,46 @@ def _profiles(texts: DataFrame, width: int, percent: int, frequent: np.ndarray)
                         pa.array(n),
                         pa.array(_signed(set_a.astype(np.uint64))),
                         pa.array(_signed(set_b.astype(np.uint64))),
-                        pa.array([sketch[i * size : (i + 1) * size] for i in range(len(n))], pa.binary()),
+                        pa.array(sketch, pa.binary()),
+                        pa.array(wide, pa.binary()),
                         _lists(elements[early], np.concatenate(([0], np.cumsum(np.minimum(prefix, n))))),
                         _lists(elements[light], np.concatenate(([0], np.cumsum(np.where(n <= SMALL, n, 0))))),
                     ],
-                    ["doc_id", "n", "set_a", "set_b", "sketch", "prefix", "small"],
+                    ["doc_id", "n", "set_a", "set_b", "sketch", "wide", "prefix", "small"],
                 )
 
     return texts.mapInArrow(profile, _PROFILE)
 
 
+def _id_bits(ids: DataFrame) -> np.ndarray:
+    """Bitmap of fixed size with the hashed bit of every ``doc_id`` set."""
+    at = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
+    words = ids.groupBy(F.shiftright(at, 6).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), at.bitwiseAND(F.lit(63)).cast("int"))).alias("bits")
+    )
+    bitmap = np.zeros(ID_BITS // 64, dtype=np.int64)
+    for row in words.toLocalIterator():
+        bitmap[row["word"]] = row["bits"]
+    return bitmap
+
+
+def _maybe_in(rows: DataFrame, bitmap: np.ndarray, inside: bool) -> DataFrame:
+    """Rows whose ``doc_id`` has its bit set, or not.
+
+    All ids behind the bitmap have it, and a few others: enough to spare the rest
+    a shuffle before an exact join.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("_at").to_numpy()
+            found = (bitmap[at >> 6] >> (at & 63)) & 1 == int(inside)
+            yield batch.drop_columns(["_at"]).filter(pa.array(found))
+
+    hashed = rows.withColumn("_at", F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS)))
+    return hashed.mapInArrow(keep, rows.schema)
+
+
 def _overlap(percent: int, a, b):
     """Least overlap of linked sets of sizes ``a`` and ``b``."""
     return F.ceil(F.lit(percent) * (a + b) / F.lit(100 + percent) - F.lit(1e-9)).cast("long")
@@ -172,31 +222,41 @@ def _edges(ids: np.ndarray, links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], ["i", "j"])
 
 
-def _sketch_links(rows: DataFrame, percent: int) -> DataFrame:
-    """Forest of the pairs in each inverted list that the sketches don't rule out."""
+def _sketch_links(rows: DataFrame, keys: list[str], percent: int) -> DataFrame:
+    """``(i, j, large)``: forests of the pairs in each group that the sketches don't rule out.
+
+    Pairs of two large sets have a forest of their own.
+    """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in whole_groups(batches, ["key", "lo", "hi"]):
+        for table, bounds in whole_groups(batches, [*keys, "lo", "hi"]):
             ids, n = table["doc_id"].to_numpy(), table["n"].to_numpy()
-            sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint64).reshape(-1, SKETCH_WORDS)
+            sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
             left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(ids))
-            forest = Forest(len(ids))
-            rows_left, step = np.flatnonzero(left > 1), 1
-            while len(rows_left):
-                root = forest.flatten()
-                i = rows_left[root[rows_left] != root[rows_left + step]]
-                j = i + step
-                near = np.minimum(n[i], n[j]) * 100 >= percent * np.maximum(n[i], n[j])
-                i, j = i[near], j[near]
-                most = (n[i] + n[j]) * (100 - percent) // (100 + percent)
-                close = np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1, dtype=np.int64) <= most
-                for a, b in zip(i[close].tolist(), j[close].tolist()):
-                    forest.join(a, b)
-                step += 1
-                rows_left = rows_left[left[rows_left] > step]
-            yield _edges(ids, forest.links)
-
-    return rows.mapInArrow(link, "i long, j long").distinct()
+            for large in (False, True):
+                forest = Forest(len(ids))
+                rows_left, step = np.flatnonzero(left > 1), 1
+                while len(rows_left):
+                    root = forest.flatten()
+                    i = rows_left[root[rows_left] != root[rows_left + step]]
+                    small, big = np.minimum(n[i], n[i + step]), np.maximum(n[i], n[i + step])
+                    i = i[(small * 100 >= percent * big) & ((small > LARGE) == large)]
+                    j = i + step
+                    most = (n[i] + n[j]) * (100 - percent) // (100 + percent)
+                    close = np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1, dtype=np.int64) <= most
+                    for a, b in zip(i[close].tolist(), j[close].tolist()):
+                        forest.join(a, b)
+                    step += 1
+                    rows_left = rows_left[left[rows_left] > step]
+                yield _edges(ids, forest.links).append_column("large", pa.array([large] * len(forest.links), pa.bool_()))
+
+    return rows.mapInArrow(link, "i long, j long, large boolean").distinct()
+
+
+def _groups(links: DataFrame, folder: str) -> DataFrame:
+    """``(doc_id, family)``: the connected documents of ``links``."""
+    ids = links.select(F.explode(F.array("i", "j")).alias("id")).distinct()
+    return connected_components(ids, links, folder).select(F.col("id").alias("doc_id"), F.col("component").alias("family"))
 
 
 def _counted_links(rows: DataFrame, percent: int) -> DataFrame:
@@ -293,7 +353,11 @@ def ngram_components(documents: DataFrame, width: int = 5, percent: int = 80) ->
     )
     members.write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
-    sets = profiles.join(members.where("n > 0 and rep = doc_id").select("doc_id"), "doc_id", "left_semi")
+    copies = _id_bits(members.where("n = 0 or rep <> doc_id"))
+    firsts = members.where("n > 0 and rep = doc_id").select("doc_id")
+    sets = _maybe_in(profiles, copies, False).unionByName(
+        _maybe_in(profiles, copies, True).join(firsts, "doc_id", "left_semi")
+    )
 
     postings = sets.select("doc_id", "n", F.explode("prefix").alias("key"))
     lengths = postings.groupBy("key").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
@@ -302,16 +366,20 @@ def ngram_components(documents: DataFrame, width: int = 5, percent: int = 80) ->
     light = _light_boundary(lists, percent)
     heavy = lists.where(F.col("n") * 100 >= percent * (light + 1))
     sketched = heavy.join(profiles.select("doc_id", "sketch"), "doc_id")
-    near = _sketch_links(_blocks(sketched, ["key"], F.ceil(F.col("length") / BLOCK_ROWS)), percent)
-    near.write.parquet(f"{folder}/near")
+    listed = _blocks(sketched, ["key"], F.ceil(F.col("length") / BLOCK_ROWS))
+    _sketch_links(listed, ["key"], percent).write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near")
-
-    grouped = near.select(F.explode(F.array("i", "j")).alias("id")).distinct()
-    families = connected_components(grouped, near, f"{folder}/families").select(
-        F.col("id").alias("doc_id"), F.col("component").alias("family")
+    coarse = _groups(near.where("large"), f"{folder}/coarse")
+    sizes = coarse.groupBy("family").agg(F.count(F.lit(1)).alias("length"))
+    wide = coarse.join(sizes, "family").join(
+        profiles.where("wide is not null").select("doc_id", "n", F.col("wide").alias("sketch")), "doc_id"
     )
+    refined = _sketch_links(_blocks(wide, ["family"], F.ceil(F.col("length") / BLOCK_ROWS)), ["family"], percent)
+    refined.write.parquet(f"{folder}/refined")
+    families = _groups(near.where("not large").unionByName(spark.read.parquet(f"{folder}/refined")), f"{folder}/families")
     weights = families.join(members.select("doc_id", "n"), "doc_id").groupBy("family").agg(F.sum("n").alias("total"))
-    elements = _elements(texts.join(families, "doc_id"), width).join(weights, "family")
+    grouped_texts = _maybe_in(texts, _id_bits(families), True).join(families, "doc_id")
+    elements = _elements(grouped_texts, width).join(weights, "family")
     heavy_links = _counted_links(
         _blocks(elements, ["family"], F.ceil(F.col("total") / BLOCK_SHINGLES)), percent
     )
@@ -325,7 +393,7 @@ def ngram_components(documents: DataFrame, width: int = 5, percent: int = 80) ->
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "rep").alias("component_id")
     )
     out.write.parquet(f"{folder}/result")
-    for name in ("profiles", "members", "lists", "near", "families", "links", "components"):
+    for name in ("profiles", "members", "lists", "near", "coarse", "refined", "families", "links", "components"):
         storage.delete_own(spark, f"{folder}/{name}")
     return spark.read.parquet(f"{folder}/result")
 
