@@ -44,7 +44,7 @@ WIDE_WORDS = 256
 LARGE = 1_000
 BLOCK_ROWS = 1024
 ID_BITS = 1 << 23
-BLOCK_SHINGLES = 1 << 20
+BLOCK_SHINGLES = 1 << 19
 
 _PROFILE = "doc_id long, n long, set_a long, set_b long, sketch binary, wide binary, prefix array<long>, small array<long>"
 

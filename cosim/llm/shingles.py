@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _BASE = 0x9E3779B97F4A7C15
@@ -42,7 +42,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(first row, byte offsets, bytes)`` of runs of whole texts of about 2 MB.
+    """``(first row, byte offsets, bytes)`` of runs of whole texts of about half a megabyte.
 
     Null texts have no bytes.
     """
