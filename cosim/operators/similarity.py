@@ -32,7 +32,6 @@ BLOCK = 1024
 # Pair rows one join task should produce; the join is partitioned by its output
 # size, which Spark's adaptive execution cannot see (it sizes by input bytes).
 ROWS_PER_TASK = 2_000_000
-MAX_PARTITIONS = 200_000
 
 
 def pairing_partitions(degree: DataFrame) -> int:
@@ -44,7 +43,7 @@ def pairing_partitions(degree: DataFrame) -> int:
     n = F.col("_n").cast("double")
     rows = degree.agg(F.sum(n * (n - 1) / 2)).first()[0] or 0.0
     base = degree.sparkSession.sparkContext.defaultParallelism
-    return int(max(base, min(MAX_PARTITIONS, math.ceil(rows / ROWS_PER_TASK))))
+    return int(max(base, math.ceil(rows / ROWS_PER_TASK)))
 
 
 def overlap_term(w_i: Column, w_j: Column) -> Column:

@@ -49,7 +49,7 @@ def _label_scores(counts: DataFrame, cap, vertex_range) -> DataFrame:
 
 
 def word_scores(spark: SparkSession, data_dir: str):
-    docs = tables.spread_scan(tables.read_table(spark, data_dir, "documents", "text"))
+    docs = tables.read_table(spark, data_dir, "documents", "text")
     counts = materialize(word_bigrams(docs))
     return counts, _label_scores(counts, 20, (1e-4, 1.0))
 

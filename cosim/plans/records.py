@@ -118,8 +118,8 @@ def publish_graph(
 ) -> dict:
     """Save ``vertices`` and ``edges`` of the graph of ``counts`` under ``out_dir``.
 
-    Both tables go to a new version folder; the ``_CURRENT`` marker is switched
-    to it by an atomic rename only after both writes committed, so readers see
+    Both tables and their row counts (``row_counts``) go to a new version folder; a
+    marker that names it is added only after all writes committed, so readers see
     either the previous complete graph or the new one, never a mix, and a rerun
     after a stop publishes exactly one clean copy.  Returns row counts gathered
     while writing (``observe``), without extra passes.
@@ -140,8 +140,12 @@ def publish_graph(
     labelled_edges(counts, vocab).observe(eo, e_obs).write.parquet(f"{base}/edges")
     if stop_after == "edges":
         raise InterruptedError("stopped before publishing")
+    counted = {**vo.get, **eo.get}
+    spark.createDataFrame([(counted["vertices"], counted["edges"])], "vertices bigint, edges bigint").write.parquet(
+        f"{base}/row_counts"
+    )
     storage.write_marker(spark, f"{out_dir}/{CURRENT}", version)
-    return {"version": version, **vo.get, **eo.get}
+    return {"version": version, **counted}
 
 
 def current_graph(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -37,23 +37,35 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def _newest_marker(spark: SparkSession, path: str) -> int:
+    """Number of the newest marker of ``path``, 0 if there is none."""
+    folder, _, name = path.rpartition("/")
+    numbers = [n[len(name) + 1 :] for n in list_names(spark, folder) if n.startswith(f"{name}-")]
+    return max((int(n) for n in numbers if n.isdigit()), default=0)
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file atomically: write aside, then rename into place."""
-    fs, p = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
+    """Publish ``text`` as the newest marker of ``path``.
+
+    Each marker has a number of its own, is written aside and renamed into place.
+    None is ever replaced, so a reader finds the old or the new one at any moment.
+    """
+    number = _newest_marker(spark, path) + 1
+    fs, p = _fs(spark, f"{path}-{number:012d}")
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        raise FileExistsError(f"another job published {path}-{number:012d}")
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
+    """Text of the newest marker of ``path``, or None."""
+    number = _newest_marker(spark, path)
+    if number == 0:
         return None
+    fs, p = _fs(spark, f"{path}-{number:012d}")
     jvm = spark.sparkContext._jvm
     stream = fs.open(p)
     try:

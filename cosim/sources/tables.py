@@ -15,20 +15,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
     return df.select(*columns) if columns else df
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that planned fewer splits than the cluster has cores.
-
-    A file written as one Parquet row group is read by one task, so heavy
-    per-row work on it (text extraction) would run serially.  Only such small
-    scans are redistributed; a large table already has more splits than
-    cores and is returned unchanged, with no shuffle added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def pair_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Delivered pair counts: rec_id, batch_id, context, focus, count, observed_at, loaded_at."""
     return read_table(spark, data_dir, "pair_records", *columns)

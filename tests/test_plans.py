@@ -28,17 +28,7 @@ def test_scan_prunes_columns(spark):
     assert "observed_at" not in plan and "loaded_at" not in plan
 
 
-def test_small_scans_are_spread_and_large_ones_left_alone(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(0, 100, numPartitions=1)
-    spread = tables.spread_scan(one)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread.collect()) == list(range(100))
-    many = spark.range(0, 100, numPartitions=cores * 2)
-    assert tables.spread_scan(many) is many
-
-
 def test_word_extraction_runs_once_per_text(spark):
     docs = tables.read_table(spark, f"{data_root()}/sf0.001", "documents", "text")
-    plan = physical(corpora.word_bigrams(tables.spread_scan(docs)))
+    plan = physical(corpora.word_bigrams(docs))
     assert plan.count("regexp_extract_all") == 1
