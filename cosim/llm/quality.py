@@ -117,16 +117,16 @@ def _summed(rows: DataFrame, sums) -> np.ndarray:
 
 
 def _isotonic(positive: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """Rising probabilities for the bins that fit the counts best."""
+    """Rising probabilities that fit the counts best; empty bins lie between their neighbours."""
+    known = np.flatnonzero(total)
     blocks: list[list[float]] = []
-    for good, n in zip(positive, total):
+    for good, n in zip(positive[known], total[known]):
         blocks.append([good, n, 1])
         while len(blocks) > 1 and blocks[-2][0] * blocks[-1][1] >= blocks[-1][0] * blocks[-2][1]:
             good, n, bins = blocks.pop()
             blocks[-1] = [blocks[-1][0] + good, blocks[-1][1] + n, blocks[-1][2] + bins]
-    rates = np.concatenate([np.full(int(b), (g / n) if n else np.nan) for g, n, b in blocks])
-    known = np.flatnonzero(~np.isnan(rates))
-    return np.interp(np.arange(len(rates)), known, rates[known])
+    rates = np.concatenate([np.full(int(bins), good / n) for good, n, bins in blocks])
+    return np.interp(np.arange(len(total)), known, rates)
 
 
 def fit_quality(rows: DataFrame) -> QualityModel | None:

@@ -81,8 +81,9 @@ class SubstringIndex:
 
     def __init__(self, codes: np.ndarray):
         self.codes = codes
+        self.parts = min(SUBSTRINGS, codes.shape[1])
         self.tables = []
-        for part in np.split(codes, SUBSTRINGS, axis=1):
+        for part in np.array_split(codes, self.parts, axis=1):
             values = part.astype(np.int64) @ (256 ** np.arange(part.shape[1]))
             order = np.argsort(values, kind="stable")
             keys, starts = np.unique(values[order], return_index=True)
@@ -91,9 +92,9 @@ class SubstringIndex:
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """Rows of all codes at most ``radius`` bits away."""
         seen = np.zeros(len(self.codes), dtype=bool)
-        for part, (keys, starts, order) in zip(np.split(code, SUBSTRINGS), self.tables):
+        for part, (keys, starts, order) in zip(np.array_split(code, self.parts), self.tables):
             value = int(part.astype(np.int64) @ (256 ** np.arange(len(part))))
-            close = np.bitwise_count(keys ^ value) <= radius // SUBSTRINGS
+            close = np.bitwise_count(keys ^ value) <= radius // self.parts
             seen[order[np.repeat(close, np.diff(starts))]] = True
         rows = np.flatnonzero(seen)
         return rows[_distances(self.codes[rows], code) <= radius]
