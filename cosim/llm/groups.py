@@ -3,9 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+HELD_BYTES = 16 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
+    """Hand long rows to Python in batches of at most ``size`` for jobs that run inside.
+
+    By default a batch of long texts takes up to 64 MB, several times over.
+    """
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int = 20_000) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -19,7 +38,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int =
     for batch in batches:
         held.append(batch)
         count += batch.num_rows
-        if count < rows:
+        if count == 0 or count < rows and sum(b.nbytes for b in held) < HELD_BYTES:
             continue
         table = pa.Table.from_batches(held).combine_chunks()
         starts = group_starts(table, keys)

@@ -25,10 +25,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cosim.llm.groups import Forest, whole_groups
+from cosim.llm.groups import Forest, small_batches, whole_groups
 from cosim.llm.shingles import shingle_sets
 from cosim.operators.components import connected_components
 from cosim.session import fresh_dir
@@ -140,33 +140,27 @@ def _profiles(texts: DataFrame, width: int, percent: int, frequent: np.ndarray)
     return texts.mapInArrow(profile, _PROFILE)
 
 
-def _id_bits(ids: DataFrame) -> np.ndarray:
-    """Bitmap of fixed size with the hashed bit of every ``doc_id`` set."""
-    at = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
-    words = ids.groupBy(F.shiftright(at, 6).alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), at.bitwiseAND(F.lit(63)).cast("int"))).alias("bits")
-    )
-    bitmap = np.zeros(ID_BITS // 64, dtype=np.int64)
-    for row in words.toLocalIterator():
-        bitmap[row["word"]] = row["bits"]
-    return bitmap
+def _bit(column: str = "doc_id") -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(ID_BITS))
+
 
+def _id_bits(ids: DataFrame) -> DataFrame:
+    """``(_word, _bits)``: a bitmap of ``ID_BITS`` bits with the hashed bit of every
+    ``doc_id`` set, in rows of 64 bits."""
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), _bit().bitwiseAND(F.lit(63)).cast("int"))
+    return ids.groupBy(F.shiftright(_bit(), 6).alias("_word")).agg(F.bit_or(one).alias("_bits")).checkpoint()
 
-def _maybe_in(rows: DataFrame, bitmap: np.ndarray, inside: bool) -> DataFrame:
+
+def _maybe_in(rows: DataFrame, bitmap: DataFrame, inside: bool) -> DataFrame:
     """Rows whose ``doc_id`` has its bit set, or not.
 
     All ids behind the bitmap have it, and a few others: enough to spare the rest
-    a shuffle before an exact join.
+    a shuffle before an exact join.  The bitmap has at most ``ID_BITS / 64`` rows,
+    so every executor can hold it.
     """
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.column("_at").to_numpy()
-            found = (bitmap[at >> 6] >> (at & 63)) & 1 == int(inside)
-            yield batch.drop_columns(["_at"]).filter(pa.array(found))
-
-    hashed = rows.withColumn("_at", F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS)))
-    return hashed.mapInArrow(keep, rows.schema)
+    marked = rows.withColumn("_word", F.shiftright(_bit(), 6)).join(F.broadcast(bitmap), "_word", "left")
+    found = F.coalesce(F.getbit("_bits", _bit().bitwiseAND(F.lit(63)).cast("int")), F.lit(0)) == int(inside)
+    return marked.where(found).select(rows.columns)
 
 
 def _overlap(percent: int, a, b):
@@ -342,6 +336,12 @@ def ngram_components(documents: DataFrame, width: int = 5, percent: int = 80) ->
         raise ValueError("percent has to lie between 80 and 100")
     spark = documents.sparkSession
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    with small_batches(spark):
+        return _components(texts, width, percent)
+
+
+def _components(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    spark = texts.sparkSession
     folder = fresh_dir(spark, "ngram-join")
     _profiles(texts, width, percent, _frequent_buckets(texts, width)).write.parquet(f"{folder}/profiles")
     profiles = spark.read.parquet(f"{folder}/profiles")

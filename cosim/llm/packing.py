@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cosim.llm.groups import small_batches
 from cosim.session import fresh_dir
 from cosim.sources.tables import read_table
 
@@ -196,7 +197,8 @@ def pack_documents(
     Sequences have no gaps.  Only documents longer than ``capacity`` are cut.
     """
     folder = fresh_dir(documents.sparkSession, "packing")
-    token_pieces(documents, tokenizer_file, end_id, capacity).write.parquet(folder)
+    with small_batches(documents.sparkSession):
+        token_pieces(documents, tokenizer_file, end_id, capacity).write.parquet(folder)
     return pack_pieces(documents.sparkSession.read.parquet(folder), capacity)
 
 
