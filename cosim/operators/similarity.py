@@ -202,6 +202,39 @@ def exact_similarity(edges: DataFrame) -> DataFrame:
     )
 
 
+def exact_similarity_of(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(i, j, shared_contexts, similarity)`` for the distinct ``(i, j)`` of ``pairs`` alone.
+
+    Each pair lists the destinations of whichever source has fewer and looks them
+    up at the other, so no other pair is formed.  Pairs without a common
+    destination score 0; both values are null where a source has no edges.
+    ``edges`` is read several times and holds each ``(src, dst)`` once.
+    """
+    degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_n"))
+    sized = (
+        pairs.select("i", "j").distinct()
+        .join(degrees.select(F.col("src").alias("i"), F.col("_n").alias("_n_i")), "i", "left")
+        .join(degrees.select(F.col("src").alias("j"), F.col("_n").alias("_n_j")), "j", "left")
+    )
+    swap = F.col("_n_j") < F.col("_n_i")
+    common = (
+        sized.where("_n_i is not null and _n_j is not null")
+        .select("i", "j", F.when(swap, F.col("j")).otherwise(F.col("i")).alias("_few"),
+                F.when(swap, F.col("i")).otherwise(F.col("j")).alias("_many"))
+        .join(edges.select(F.col("src").alias("_few"), "dst", F.col("weight").alias("_w")), "_few")
+        .join(edges.select(F.col("src").alias("_many"), "dst", F.col("weight").alias("_v")), ["_many", "dst"])
+        .groupBy("i", "j")
+        .agg(F.count(F.lit(1)).alias("_shared"), F.sum(overlap_term(F.col("_w"), F.col("_v"))).alias("_sum"))
+    )
+    known = F.col("_n_i").isNotNull() & F.col("_n_j").isNotNull()
+    return sized.join(common, ["i", "j"], "left").select(
+        "i",
+        "j",
+        F.when(known, F.coalesce("_shared", F.lit(0))).cast("bigint").alias("shared_contexts"),
+        F.when(known, F.coalesce("_sum", F.lit(0.0))).alias("similarity"),
+    )
+
+
 def label_pairs(sim: DataFrame, vertices: DataFrame, columns: list[str]) -> DataFrame:
     """Replace ids ``i, j`` by labels ``label_i, label_j`` (vertices: ``id, label``)."""
     v = vertices.select("id", "label")

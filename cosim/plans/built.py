@@ -86,6 +86,13 @@ def exact_scores(counts: DataFrame) -> DataFrame:
     return labelled(similarity.exact_similarity(materialize(edges)), "similarity")
 
 
+def exact_scores_of(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Unpruned ``(label_i, label_j, shared_contexts, similarity)`` of the given label pairs only."""
+    _, edges = label_graph(counts, unique=True)
+    asked = pairs.select(F.col("label_i").alias("i"), F.col("label_j").alias("j"))
+    return labelled(similarity.exact_similarity_of(asked, materialize(edges)), "shared_contexts", "similarity")
+
+
 def exact_similarity_unpruned(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_scores(record_counts(spark, data_dir))
 
@@ -96,7 +103,8 @@ def pruning_error_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     pruned = labelled(score_counts(counts, 20, unique=True).scores(), "similarity", "error").where(
         F.col("similarity").isNotNull()
     )
-    exact = exact_scores(counts).withColumnRenamed("similarity", "exact")
+    pruned = materialize(pruned)
+    exact = exact_scores_of(pruned, counts).select("label_i", "label_j", F.col("similarity").alias("exact"))
     gap = F.col("exact") - F.col("similarity")
     return pruned.join(exact, ["label_i", "label_j"], "left").select(
         "label_i", "label_j", "similarity", "error", "exact",

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cosim.plans.built import capped_scores
+from cosim.plans.built import capped_scores, exact_scores_of
 from cosim.plans.records import record_counts
 from cosim.session import materialize
 from cosim.sources import tables
@@ -39,6 +39,15 @@ def scored_judgments(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.join(scores, ["label_i", "label_j"], "left")
 
 
+def similarity_of_judged_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact similarity of every two labels that somebody judged, whatever the answer."""
+    judgments = tables.read_table(spark, data_dir, "pair_judgments", "label_a", "label_b")
+    asked = judgments.where("label_a <> label_b").select(
+        F.least("label_a", "label_b").alias("label_i"), F.greatest("label_a", "label_b").alias("label_j")
+    )
+    return exact_scores_of(asked, record_counts(spark, data_dir))
+
+
 def judgment_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, precision and recall for thresholds 0.1 .. 0.9."""
     scored = scored_judgments(spark, data_dir)

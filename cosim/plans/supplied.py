@@ -110,6 +110,16 @@ def score_supplied_graph_capped(spark: SparkSession, data_dir: str) -> DataFrame
     return capped(spark, data_dir).scores()
 
 
+def score_supplied_graph_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capped scores and distances with both vertices' labels; ids stay, as labels may repeat."""
+    scored = capped(spark, data_dir).scores().withColumns({"id_i": F.col("i"), "id_j": F.col("j")})
+    named = similarity.label_pairs(scored, supplied_vertices(spark, data_dir), ["id_i", "id_j", "similarity", "error"])
+    return named.select(
+        F.col("id_i").alias("i"), F.col("id_j").alias("j"), "label_i", "label_j",
+        "similarity", (F.lit(1.0) - F.col("similarity")).alias("distance"), "error",
+    )
+
+
 def score_supplied_graph_weight_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_graph(
         supplied_edges(spark, data_dir), supplied_vertices(spark, data_dir), None, VERTEX_RANGE, EDGE_RANGE
