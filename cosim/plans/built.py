@@ -145,8 +145,8 @@ def in_degree_fanout(spark: SparkSession, data_dir: str, cap: int = CAP) -> Data
         .agg(F.count(F.lit(1)).alias("in_degree"))
         .select(
             "label", "in_degree",
-            (n * (n - 1) / 2).cast("bigint").alias("pairs_uncapped"),
-            (m * (m - 1) / 2).cast("bigint").alias(f"pairs_cap_{cap}"),
+            F.shiftright(n * (n - 1), 1).cast("bigint").alias("pairs_uncapped"),
+            F.shiftright(m * (m - 1), 1).cast("bigint").alias(f"pairs_cap_{cap}"),
         )
     )
 

@@ -60,7 +60,9 @@ def judgment_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum((~F.col("p") & F.col("verdict")).cast("bigint")).alias("fn"),
         F.sum((~F.col("p") & ~F.col("verdict")).cast("bigint")).alias("tn"),
     )
-    return counts.select(
+    # Without any judged pair, each threshold still has its row of zeros.
+    every = spark.range(1).select(F.explode(ts).alias("t")).join(counts, "t", "left").fillna(0, ["tp", "fp", "fn", "tn"])
+    return every.select(
         "t", "tp", "fp", "fn", "tn",
         F.try_divide(F.col("tp").cast("double"), F.col("tp") + F.col("fp")).alias("precision"),
         F.try_divide(F.col("tp").cast("double"), F.col("tp") + F.col("fn")).alias("recall"),
@@ -70,30 +72,41 @@ def judgment_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def similarity_threshold_from_judgments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The threshold with the best F1 among 0 and every judged pair's score.
 
-    Positives and negatives are counted per distinct score and accumulated
-    from the top score down in one pass over one evaluation of the scores
-    (floating sums may differ in the last bit between evaluations, so scores
-    are never matched across two of them).  The running sum is ordered in one
-    task over at most one row per judged pair.
+    Positives and negatives are counted per distinct score, rounded so that equal
+    scores tie, and accumulated from the top score down: first over a thousand
+    ranges of scores, then within each range.
     """
     scored = scored_judgments(spark, data_dir).select(
-        F.coalesce("similarity", F.lit(0.0)).alias("score"),
+        F.round(F.coalesce("similarity", F.lit(0.0)), 12).alias("score"),
         F.col("verdict").cast("bigint").alias("pos"),
         (~F.col("verdict")).cast("bigint").alias("neg"),
     )
     zero = spark.range(1).select(
         F.lit(0.0).alias("score"), F.lit(0).cast("bigint").alias("pos"), F.lit(0).cast("bigint").alias("neg")
     )
-    per_score = scored.unionByName(zero).groupBy("score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    above = Window.orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
+    per_score = materialize(
+        scored.unionByName(zero).groupBy("score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+        .withColumn("_range", F.floor(F.col("score") * 1000))
+    )
+    higher = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = lambda column, w: F.coalesce(F.sum(column).over(higher(w)), F.lit(0))
+    by_range, everything = Window.orderBy(F.col("_range").desc()), Window.partitionBy()
+    # Scores lie between 0 and 1, so there are at most 1,001 ranges.
+    ranges = per_score.groupBy("_range").agg(F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg")).select(
+        "_range",
+        so_far("_pos", by_range).alias("_tp"),
+        so_far("_neg", by_range).alias("_fp"),
+        F.sum("_pos").over(everything).alias("P"),
+        F.sum(F.col("_pos") + F.col("_neg")).over(everything).alias("N"),
+    )
+    within = Window.partitionBy("_range").orderBy(F.col("score").desc())
     # tp(t) / fp(t): positives / negatives with score strictly above t.
-    cum = per_score.select(
+    cum = per_score.join(F.broadcast(ranges), "_range").select(
         "score",
-        F.coalesce(F.sum("pos").over(above), F.lit(0)).alias("tp"),
-        F.coalesce(F.sum("neg").over(above), F.lit(0)).alias("fp"),
-        F.sum("pos").over(everything).alias("P"),
-        F.sum(F.col("pos") + F.col("neg")).over(everything).alias("N"),
+        (F.col("_tp") + so_far("pos", within)).alias("tp"),
+        (F.col("_fp") + so_far("neg", within)).alias("fp"),
+        "P",
+        "N",
     )
     f1 = cum.select(
         F.col("score").alias("t"),
