@@ -10,8 +10,11 @@ length and places them.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +28,36 @@ from cosim.sources.tables import read_table
 
 KNOWN_WORDS = 500_000
 RANK_GROUPS = 256
+# How some tokenizers split lower-case text, and what that comes to for words of
+# Latin letters and ASCII signs.  Special tokens start with "<".
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LATIN_WORD = re.compile(r"[!-;=-~À-ÖØ-öø-ÿ]+")
+LATIN_PART = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def _latin_encoder(tokenizer):
+    """A function from a Latin word to its ids, or None for tokenizers that split otherwise.
+
+    Different words share parts ("end", "End." and "end,"), and only parts that are
+    new go through the model.
+    """
+    from tokenizers import pre_tokenizers
+
+    if SPLIT not in repr(tokenizer.pre_tokenizer) or "Lowercase()" not in repr(tokenizer.normalizer):
+        return None
+    to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    letters = {c: to_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
+    model = tokenizer.model
+
+    @lru_cache(KNOWN_WORDS)
+    def part_ids(part: str) -> bytes:
+        ids = [t.id for t in model.tokenize(part.translate(letters))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    return lambda word: b"".join(map(part_ids, LATIN_PART.findall(word.lower())))
+
+
 def token_ids(tokenizer_file: str):
     """A function from a text to its token ids as little-endian 32-bit bytes.
 
@@ -36,6 +66,7 @@ def token_ids(tokenizer_file: str):
     from tokenizers import Tokenizer
 
     tokenizer, known = Tokenizer.from_file(tokenizer_file), {}
+    latin = _latin_encoder(tokenizer)
 
     def encode(text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
@@ -44,6 +75,10 @@ def token_ids(tokenizer_file: str):
             if len(known) + len(new) > KNOWN_WORDS:
                 known.clear()
                 new = set(words)
+            if latin:
+                plain = {w for w in new if LATIN_WORD.fullmatch(w)}
+                known.update((w, latin(w)) for w in plain)
+                new -= plain
             order = list(new)
             for word, coded in zip(order, tokenizer.encode_batch_fast(order, add_special_tokens=False)):
                 known[word] = np.array(coded.ids, dtype="<u4").tobytes()

@@ -1,15 +1,18 @@
 """Operators on text against brute force, exact round trips and odd rows."""
 
+import os
 import re
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cosim.llm.fingerprints import simhash, within_radius
 from cosim.llm.mixing import mix_sources, mixed_documents, word_count
 from cosim.llm.ngram_join import keep_one_of_each_group, ngram_components
-from cosim.llm.packing import pack_pieces, plan_sequences
+from cosim.llm.packing import pack_pieces, plan_sequences, token_ids
 from cosim.llm.personal_data import find_personal_data
 from cosim.llm.quality import fit_quality, score_quality, text_statistics
 from cosim.llm.repeated_text import remove_repeats, repeated_spans
@@ -133,3 +136,10 @@ def test_classifiers_separate_held_out_texts(spark):
     score = {r.doc_id: r.score for r in score_quality(measured, fit_quality(learned)).collect()}
     assert min(score[i] for i in range(0, 60, 3)) > 0.5 > max(score[i] for i in range(60, 120, 3))
     assert 0 <= score[120] <= 1
+
+
+def test_remembered_words_have_the_ids_of_the_whole_text():
+    file = str(Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json")
+    text = "It's  THE End, end. <|endoftext|> a<b !!'s ÀÉÎ Straße\nİstanbul ΣΑΣ e\u0301te\u0301 ½ ª x² 12,5 don't'll 日本 🙂\tz " * 2
+    whole = Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids
+    assert memoryview(token_ids(file)(text)).cast("I").tolist() == whole
