@@ -58,10 +58,12 @@ def _latin_encoder(tokenizer):
     return lambda word: b"".join(map(part_ids, LATIN_PART.findall(word.lower())))
 
 
+@lru_cache(1)
 def token_ids(tokenizer_file: str):
     """A function from a text to its token ids as little-endian 32-bit bytes.
 
-    White space separates tokens, so words are encoded once and remembered.
+    White space separates tokens, so words are encoded once and remembered, also
+    for later tasks of the same Python worker.
     """
     from tokenizers import Tokenizer
 
