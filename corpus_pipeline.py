@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cosim.llm.groups import keep_batches_small
 from cosim.llm.mixing import mixed_documents
 from cosim.llm.ngram_join import keep_one_of_each_group
 from cosim.llm.packing import pack_documents
@@ -21,6 +22,7 @@ from cosim.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that read like those labelled toxic."""
+    keep_batches_small(spark)
     return keep_ordinary(docs, read_table(spark, sf_dir, "labels", "doc_id", "toxic"))
 
 

@@ -27,6 +27,11 @@ def small_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
         spark.conf.set(_BATCH_BYTES, before)
 
 
+def keep_batches_small(spark: SparkSession, size: str = "4m") -> None:
+    """As ``small_batches``, from now on: for frames that the caller runs later."""
+    spark.conf.set(_BATCH_BYTES, size)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int = 20_000) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of complete groups with the first row of each group (and the end).
 

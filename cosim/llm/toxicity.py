@@ -24,6 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cosim.llm.groups import keep_batches_small
 from cosim.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
@@ -172,6 +173,7 @@ def keep_ordinary(documents: DataFrame, labels: DataFrame, threshold: float = 0.
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a third of the documents is held out from training."""
+    keep_batches_small(spark)
     documents = read_table(spark, data_dir, "documents", "doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     labels = read_table(spark, data_dir, "labels", "doc_id", "toxic").where(~held_out)
