@@ -120,7 +120,8 @@ def fit_toxicity(labelled: list[tuple[str | None, int]]) -> ToxicityModel:
     for text, label in texts.items():
         uses[label].update(_windows(text))
         total[label] += 1
-    ordinary = " ".join(w for w, _ in uses[0].most_common(ORDINARY_CHARS))[:ORDINARY_CHARS] or " "
+    # Ties by spelling: the order of sets differs from one Python process to the next.
+    ordinary = " ".join(sorted(uses[0], key=lambda w: (-uses[0][w], w)))[:ORDINARY_CHARS] or " "
     passages = _toxic_passages(uses[1], uses[0], max(total[1], 1), max(total[0], 1))
     # Later dictionary content is cheaper to refer to, so the most used comes last.
     toxic = "|".join(sorted(passages, key=lambda p: (passages[p], p)))[-TOXIC_CHARS:] or "|"
