@@ -1,10 +1,14 @@
 """Remove text that repeats across a corpus, keeping its first occurrence.
 
-Units are lines, cut further after words that a hash picks, so that a passage
-quoted in the middle of a line falls into the same units wherever it stands.
-Digests of the units are grouped over the whole corpus; the occurrence with the
-smallest ``(doc_id, position)`` stays.  Repeated units that follow one another
-form a span, and spans of enough words are removed.
+Two things count as repeated: a whole line, and any passage of enough words,
+wherever it stands in its lines.  Of each, the occurrence with the smallest
+``(doc_id, position)`` stays.
+
+A passage is repeated as far as every run of ``least_words`` words in it is.
+Comparing all such runs would take a row for each word of the corpus, so a first
+pass compares one shorter run out of each, picked by its hash.  Equal runs hold
+equal picks, so only where a pick recurs with other words around it are all runs
+compared; with the same words around it everywhere, they are compared as one.
 """
 
 from __future__ import annotations
@@ -16,89 +20,154 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cosim.llm.shingles import mix, text_chunks, word_bounds, word_hashes
+from cosim.llm.shingles import run_hashes, text_chunks, word_bounds, word_hashes
 from cosim.llm.spans import replace_spans
 from cosim.session import fresh_dir
 from cosim.sources.tables import read_table
 
-WORDS_PER_CUT = 5
-_UNITS = "doc_id long, unit long, words int, start int, end int, digest long"
+_STRETCHES = "doc_id long, first int, last int, words int, digest long, whole long"
+_PIECES = "doc_id long, at int, words int, start int, end int, digest long"
 
 
-def text_units(documents: DataFrame) -> DataFrame:
-    """``(doc_id, unit, words, start, end, digest)`` for every unit of every whole text.
+def _stretches(documents: DataFrame, least_words: int, least_line: int) -> DataFrame:
+    """Where repeats may start: ``words`` words from each word ``first`` to ``last`` on.
 
-    Case and the kind of white space don't count.
+    ``digest`` is that of a short line, or of the pick that the runs share; ``whole``
+    is that of all words of the runs.
     """
+    pick = (least_words + 1) // 2
 
-    def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for first, offsets, data in text_chunks(batch.column("text")):
+            for first_row, offsets, data in text_chunks(batch.column("text")):
                 rows, starts, ends = word_bounds(offsets, data)
                 if len(rows) == 0:
                     continue
                 hashes = word_hashes(data, starts, ends)
-                lines = np.concatenate(([0], np.cumsum(data == 10)))
-                last = np.ones(len(rows), dtype=bool)
-                last[:-1] = (rows[1:] != rows[:-1]) | (lines[starts[1:]] != lines[starts[:-1]])
-                last |= hashes % np.uint64(WORDS_PER_CUT) == 0
-                end = np.flatnonzero(last)
-                begin = np.concatenate(([0], end[:-1] + 1))
-                nth = (np.arange(len(rows)) - np.repeat(begin, end - begin + 1)).astype(np.uint64)
-                digest = mix(np.add.reduceat(mix(hashes + nth * np.uint64(0x9E3779B97F4A7C15)), begin))
+                lines = np.concatenate(([0], np.cumsum(data == 10)))[starts]
+                opens = np.ones(len(rows), dtype=bool)
+                opens[1:] = (rows[1:] != rows[:-1]) | (lines[1:] != lines[:-1])
+                first = np.flatnonzero(opens)
+                size = np.diff(np.append(first, len(rows)))
+                short = (size >= least_line) & (size < least_words)
+                first, size = first[short], size[short]
+                found = [(first, first, size, run_hashes(hashes, first, size))]
+                if len(rows) >= least_words:
+                    heads = np.arange(len(rows) - pick + 1)
+                    picks = run_hashes(hashes, heads, np.full(len(heads), pick))
+                    choices = np.lib.stride_tricks.sliding_window_view(picks, least_words - pick + 1)
+                    run = np.flatnonzero(rows[: len(choices)] == rows[least_words - 1 :])
+                    chosen = run + choices.argmin(axis=1)[run]
+                    new = np.ones(len(run), dtype=bool)
+                    new[1:] = chosen[1:] != chosen[:-1]
+                    new = np.flatnonzero(new)
+                    last = run[np.append(new[1:], len(run)) - 1] if len(run) else run
+                    found.append((run[new], last, np.full(len(new), least_words), picks[chosen[new]]))
+                first, last, size, digest = (np.concatenate(column) for column in zip(*found))
+                whole = run_hashes(hashes, first, last - first + size)
+                row = rows[first]
+                head = np.searchsorted(rows, row)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(ids[first_row + row]),
+                        pa.array((first - head).astype(np.int32)),
+                        pa.array((last - head).astype(np.int32)),
+                        pa.array(size.astype(np.int32)),
+                        pa.array(digest.view(np.int64)),
+                        pa.array(whole.view(np.int64)),
+                    ],
+                    ["doc_id", "first", "last", "words", "digest", "whole"],
+                )
+
+    return documents.mapInArrow(stretches, _STRETCHES)
+
+
+def _pieces(documents: DataFrame) -> DataFrame:
+    """``(doc_id, at, words, start, end, digest)`` of every run of words in the column ``stretches``."""
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            listed = batch.column("stretches")
+            bounds = np.concatenate(([0], np.cumsum(listed.value_lengths().to_numpy(zero_copy_only=False))))
+            firsts, lasts, sizes = (c.to_numpy(zero_copy_only=False).astype(np.int64) for c in listed.flatten().flatten())
+            for first_row, offsets, data in text_chunks(batch.column("text")):
+                rows, starts, ends = word_bounds(offsets, data)
+                own = slice(bounds[first_row], bounds[first_row + len(offsets) - 1])
+                row = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds[first_row : first_row + len(offsets)]))
+                many = lasts[own] - firsts[own] + 1
+                nth = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+                row, at, size = np.repeat(row, many), np.repeat(firsts[own], many) + nth, np.repeat(sizes[own], many)
+                first = np.searchsorted(rows, row) + at
                 points = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
-                row = rows[begin]
                 head = points[offsets[row]]
-                unit = np.arange(len(begin)) - np.searchsorted(row, row)
+                digest = run_hashes(word_hashes(data, starts, ends), first, size)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(ids[first + row]),
-                        pa.array(unit),
-                        pa.array((end - begin + 1).astype(np.int32)),
-                        pa.array((points[starts[begin]] - head).astype(np.int32)),
-                        pa.array((points[ends[end]] - head).astype(np.int32)),
+                        pa.array(ids[first_row + row]),
+                        pa.array(at.astype(np.int32)),
+                        pa.array(size.astype(np.int32)),
+                        pa.array((points[starts[first]] - head).astype(np.int32)),
+                        pa.array((points[ends[first + size - 1]] - head).astype(np.int32)),
                         pa.array(digest.view(np.int64)),
                     ],
-                    ["doc_id", "unit", "words", "start", "end", "digest"],
+                    ["doc_id", "at", "words", "start", "end", "digest"],
                 )
 
-    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(units, _UNITS)
+    return documents.mapInArrow(pieces, _PIECES)
 
 
-def repeated_spans(documents: DataFrame, least_words: int = 25) -> DataFrame:
-    """``(doc_id, start, end, words, kept_doc_id)`` for every span of ``least_words``
-    or more words that occurred earlier.
+def repeated_spans(documents: DataFrame, least_words: int = 25, least_line: int = 3) -> DataFrame:
+    """``(doc_id, start, end, words, kept_doc_id)`` for every span that occurred earlier.
 
-    ``kept_doc_id`` holds the first occurrence of the span's first unit.  Positions
-    refer to the original text.  Null and blank texts have no spans.  ``doc_id``
-    should be unique; rows without it take no part.
+    A span is a whole line of ``least_line`` or more words, a passage of
+    ``least_words`` or more, or several of these that overlap.  Case and the kind of
+    white space don't count.  ``kept_doc_id`` holds the first occurrence of the
+    span's beginning.  Positions refer to the original text.  Null and blank texts
+    have no spans.  ``doc_id`` should be unique; rows without it take no part.
     """
-    folder = fresh_dir(documents.sparkSession, "units")
-    text_units(documents).write.parquet(folder)
-    units = documents.sparkSession.read.parquet(folder)
-    place = F.struct("doc_id", "unit")
-    repeated = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    later = units.join(repeated.select("digest", "first"), "digest").where(F.struct("doc_id", "unit") != F.col("first"))
-    order = Window.partitionBy("doc_id").orderBy("unit")
-    runs = later.withColumn("_run", F.col("unit") - F.row_number().over(order))
+    spark = documents.sparkSession
+    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    folder = fresh_dir(spark, "stretches")
+    _stretches(texts, least_words, least_line).write.parquet(folder)
+    stretches = spark.read.parquet(folder)
+    recurring = stretches.groupBy("digest").agg(
+        F.count(F.lit(1)).alias("uses"), (F.min("whole") == F.max("whole")).alias("as_one")
+    ).where("uses > 1").select("digest", "as_one")
+    last = F.when(F.col("as_one"), F.col("first")).otherwise(F.col("last"))
+    size = F.col("words") + F.col("last") - last
+    by_document = stretches.join(recurring, "digest").groupBy("doc_id").agg(
+        F.collect_set(F.struct("first", last.alias("last"), size.alias("words"))).alias("stretches")
+    )
+    folder = fresh_dir(spark, "pieces")
+    _pieces(texts.join(by_document, "doc_id")).write.parquet(folder)
+    pieces = spark.read.parquet(folder)
+    kept = pieces.groupBy("digest").agg(F.min(F.struct("doc_id", "at")).alias("kept"))
+    # A run that overlaps its own first occurrence is part of it.
+    later = pieces.join(kept, "digest").where(
+        (F.col("doc_id") != F.col("kept.doc_id")) | (F.col("at") >= F.col("kept.at") + F.least("words", F.lit(least_words)))
+    )
+    order = Window.partitionBy("doc_id").orderBy("at", "words")
+    reached = F.max(F.col("at") + F.col("words")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("at") >= reached, F.lit(True)).cast("int")
     return (
-        runs.groupBy("doc_id", "_run")
+        later.withColumn("_opens", opens)
+        .withColumn("_span", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "_span")
         .agg(
             F.min("start").cast("long").alias("start"),
             F.max("end").cast("long").alias("end"),
-            F.sum("words").alias("words"),
-            F.min(F.struct("unit", F.col("first.doc_id").alias("kept"))).getField("kept").alias("kept_doc_id"),
+            (F.max(F.col("at") + F.col("words")) - F.min("at")).cast("long").alias("words"),
+            F.min(F.struct("at", "words", F.col("kept.doc_id").alias("kept"))).getField("kept").alias("kept_doc_id"),
         )
-        .where(F.col("words") >= least_words)
-        .drop("_run")
+        .drop("_span")
     )
 
 
-def remove_repeats(documents: DataFrame, least_words: int = 25) -> DataFrame:
+def remove_repeats(documents: DataFrame, least_words: int = 25, least_line: int = 3) -> DataFrame:
     """``documents`` without the spans that occurred earlier."""
-    return replace_spans(documents, repeated_spans(documents, least_words), "")
+    return replace_spans(documents, repeated_spans(documents, least_words, least_line), "")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,6 +84,13 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data) + 1)[starts])
 
 
+def run_hashes(hashes: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Hash of each run of ``size`` words from word ``first`` on, wherever it stands."""
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * _powers(_BASE, len(hashes)), out=sums[1:])
+    return mix((sums[first + size] - sums[first]) * _powers(_INVERSE, len(hashes) + 1)[first] + size.astype(np.uint64))
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """``(first row, bounds, hashes)``: the distinct shingles of each text.
 

@@ -95,6 +95,12 @@ def test_repeats_keep_the_first_occurrence(spark):
     assert all(left[i] == texts[i] for i in (0, 2, 3, 4))
 
 
+def test_repeated_lines_go_whatever_their_neighbours(spark):
+    texts = [f"{words(100 * k, 12)}\nall rights are reserved by us\n{words(100 * k + 50, 9)}\nthe end" for k in range(4)]
+    got = {r.doc_id: r.text for r in remove_repeats(documents(spark, texts)).collect()}
+    assert got == {k: t if k == 0 else t.replace("all rights are reserved by us", "") for k, t in enumerate(texts)}
+
+
 def test_secrets_are_replaced_and_other_text_stays(spark):
     # Made-up credentials and identifiers.
     texts = ['see password=3f9a0c77be12d4a6f0 here', "commit 9fceb02d0ae598e95dc970b74767f19372d61af8", None, "", "plain text"]
