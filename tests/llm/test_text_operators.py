@@ -101,6 +101,31 @@ def test_repeated_lines_go_whatever_their_neighbours(spark):
     assert got == {k: t if k == 0 else t.replace("all rights are reserved by us", "") for k, t in enumerate(texts)}
 
 
+def test_repeated_passages_are_found_to_the_word(spark):
+    def brute_force(texts, least):
+        seen, covered = {}, []
+        for i, text in enumerate(texts):
+            w, marks = text.split(), set()
+            for at in range(len(w) - least + 1):
+                doc, first = seen.setdefault(tuple(w[at : at + least]), (i, at))
+                if doc != i or at >= first + least:
+                    marks.update(range(at, at + least))
+            covered.append(marks)
+        return covered
+
+    passages = [words(1000 * k, 25 + k % 4) for k in range(1, 60)]
+    texts = [f"{words(90_000 + 50 * k, 5)} {p} {words(95_000 + 50 * k, 5)}" for k, p in enumerate(passages)]
+    texts += [f"{words(80_000 + 50 * k, 7)} {p} {words(85_000 + 50 * k, 3)}" for k, p in enumerate(passages)]
+    # Short runs from unrelated places don't make a repeated passage; a repeated word keeps its first run.
+    texts += [" ".join(words(1000 * k, 20) for k in range(1, 9)), "ha " * 99]
+    covered = [set() for _ in texts]
+    for r in repeated_spans(documents(spark, texts)).collect():
+        before = len(texts[r.doc_id][: r.start].split())
+        covered[r.doc_id].update(range(before, before + r.words))
+        assert len(texts[r.doc_id][r.start : r.end].split()) == r.words
+    assert covered == brute_force(texts, 25)
+
+
 def test_secrets_are_replaced_and_other_text_stays(spark):
     # Made-up credentials and identifiers.
     texts = ['see password=3f9a0c77be12d4a6f0 here', "commit 9fceb02d0ae598e95dc970b74767f19372d61af8", None, "", "plain text"]
