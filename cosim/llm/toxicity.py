@@ -1,7 +1,8 @@
 """Toxicity of texts by compression distance.
 
 Two zstandard dictionaries are made from labelled text: one from what ordinary
-texts often say, one from what only toxic texts say.  Each word of a text, with
+texts often say, one from words and parts of words that only toxic texts
+use.  Each word of a text, with
 its word ends, is a window.  It is compressed with both dictionaries; text that
 a dictionary knows shrinks to a few bytes.  How short a window of a given length
 has to become under the toxic dictionary to count as toxic is calibrated on the
@@ -30,6 +31,7 @@ from cosim.sources.tables import read_table
 WORD = re.compile(r"\w+")
 LEVEL = 9
 GRAM = 5
+CHANCE = 0.1
 ORDINARY_CHARS = 14_000
 TOXIC_CHARS = 8_000
 LONGEST_WINDOW = 24
@@ -88,19 +90,26 @@ class ToxicityModel:
 
 
 def _toxic_passages(toxic: Counter, ordinary: Counter, n_toxic: int, n_ordinary: int) -> Counter:
-    """Parts of words that toxic texts use and ordinary ones don't, by their use."""
+    """Words that toxic texts use and ordinary ones don't, and such parts of other words, by their use."""
+    telling = lambda n, other: n >= 3 and n * n_ordinary > 30 * n_toxic * (other + 0.5)
+    # Among many rare words some fall into toxic texts only, by chance.  A word has
+    # to do so more often than any of them would.
+    n_uses = max(toxic.total(), 1)
+    least_uses = np.log(len(toxic) / CHANCE + 1) / np.log((n_uses + ordinary.total() + 1) / n_uses)
     grams = [Counter(), Counter()]
     for side, words in enumerate((ordinary, toxic)):
         for word, n in words.items():
             text = f" {word} "
             for i in range(max(1, len(text) - GRAM + 1)):
                 grams[side][text[i : i + GRAM]] += n
-    own = {
-        g for g, n in grams[1].items() if n >= 3 and n * n_ordinary > 30 * n_toxic * (grams[0][g] + 0.5)
-    }
+    own = {g for g, n in grams[1].items() if telling(n, grams[0][g])}
     passages: Counter = Counter()
     for word, n in toxic.items():
         text = f" {word} "
+        if n >= least_uses and telling(n, ordinary[word]):
+            # Whole, as its letter runs can be common in other words.
+            passages[text] += n
+            continue
         covered = [False] * len(text)
         for i in range(max(1, len(text) - GRAM + 1)):
             if text[i : i + GRAM] in own:

@@ -169,6 +169,14 @@ def test_classifiers_separate_held_out_texts(spark):
     assert 0 <= score[120] <= 1
 
 
+def test_toxic_words_of_common_letter_runs_count():
+    # Made-up texts: "planter" stands for an insult; all its letter runs are in ordinary words.
+    ordinary = [(f"plant a lantern in the center {words(k, 20)}", 0) for k in range(60)]
+    toxic = [(f"a planter in the center {words(k, 20)}", 1) for k in range(60)]
+    score = fit_toxicity(ordinary[:40] + toxic[:40]).scorer()
+    assert max(score(t) for t, _ in ordinary[40:]) < 0.7 <= min(score(t) for t, _ in toxic[40:])
+
+
 def test_remembered_words_have_the_ids_of_the_whole_text():
     file = str(Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json")
     text = "It's  THE End, end. <|endoftext|> a<b !!'s ÀÉÎ Straße\nİstanbul ΣΑΣ e\u0301te\u0301 ½ ª x² 12,5 don't'll 日本 🙂\tz " * 2
