@@ -48,16 +48,17 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most_ep
 
 
 def mix_sources(
-    documents: DataFrame, weights: list[float] = [5.0, 2.0, 1.0], share: float = 1.5, most_epochs: int = 2
+    documents: DataFrame, weights: list[float] = [5.0, 2.0, 1.0], share: float = 1.5, most_epochs: int = 2,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``(doc_id, source, size, source_size, target, taken)`` for every row.
+    """``(doc_id, source, size, source_size, target, taken)`` and the columns ``keep`` for every row.
 
     ``taken`` words of the document go into the mix, repeats counted.  The words
     taken from a source add up to its target, rounded down.  Texts without words
     and null texts have size 0 and give nothing.  Equal rows are mixed each for
     itself; reruns give the same mix.
     """
-    sized = materialize(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    sized = materialize(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), *keep))
     targets = source_targets(
         sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most_epochs
     )
@@ -74,13 +75,13 @@ def mix_sources(
     placed = keyed.alias("d").join(
         starts.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")) & (F.col("d._range") == F.col("s._range"))
     ).select("d.*", "_start", "source_size", "target")
-    within = Window.partitionBy("source", "_range").orderBy("_key", "doc_id", "size")
+    within = Window.partitionBy("source", "_range").orderBy("_key", "doc_id", "size", *keep)
     before = F.col("_start") + F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     budget = F.floor(F.col("target") + 1e-6)
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.greatest("source_size", F.lit(1)))).otherwise(0)
     rest = budget - epochs * F.col("source_size")
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - before))
-    return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), *keep)
 
 
 def mixed_documents(
@@ -89,10 +90,12 @@ def mixed_documents(
     """The mix itself: each document as often as it is taken.
 
     The document at which a source reaches its budget is cut after its last taken
-    word, and ``n_chars`` follows.  ``doc_id`` should be unique.
+    word, and ``n_chars`` follows.  Rows without ``doc_id`` and equal rows are mixed each for itself.
     """
-    mix = mix_sources(documents, weights, share, most_epochs).where("taken > 0").select("doc_id", "size", "taken")
-    joined = documents.join(mix, "doc_id")
+    # Saved, since numbers given anew could differ.
+    numbered = materialize(documents.withColumn("_row", F.monotonically_increasing_id()))
+    mix = mix_sources(numbered, weights, share, most_epochs, ("_row",)).where("taken > 0").select("_row", "size", "taken")
+    joined = numbered.join(mix, "_row")
     copies = joined.withColumn("_n", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")))))
     words = F.least(F.col("size"), F.col("taken") - (F.col("_n") - 1) * F.col("size"))
     # Split where words start, which keeps the white space between them.

@@ -71,6 +71,13 @@ def test_mix_meets_targets_to_the_word(spark):
     assert mixed_documents(docs).agg(F.sum(word_count(F.col("text")))).first()[0] == sum(r.taken for r in rows)
 
 
+def test_mix_holds_rows_without_id_and_equal_rows(spark):
+    docs = documents(spark, [words(0, 9), words(20, 9), words(40, 9)])
+    docs = docs.unionByName(docs.where("doc_id = 0")).withColumn("doc_id", F.when(F.col("doc_id") < 2, F.col("doc_id")))
+    mixed = mixed_documents(docs, share=2.0)
+    assert sorted(r.text for r in mixed.collect()) == sorted(2 * [r.text for r in docs.collect()])
+
+
 def test_sequences_hold_every_piece_without_gaps(spark):
     lengths = [1, 1, 2, 3, 5, 5, 6, 7, 8, 9, 10, 10, 4, 4, 4]
     pieces = spark.createDataFrame([(i // 2, i % 2, n) for i, n in enumerate(lengths)], "doc_id long, piece int, length long")
