@@ -1,9 +1,8 @@
 """Toxicity of texts by compression distance.
 
 Two zstandard dictionaries are made from labelled text: one from what ordinary
-texts often say, one from words and parts of words that only toxic texts
-use.  Each word of a text, with
-its word ends, is a window.  It is compressed with both dictionaries; text that
+texts often say, one from words and parts of words that only toxic texts use.
+Each word of a text, with its word ends, is a window.  It is compressed with both dictionaries; text that
 a dictionary knows shrinks to a few bytes.  How short a window of a given length
 has to become under the toxic dictionary to count as toxic is calibrated on the
 labelled texts.
