@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cosim.operators import build, components, similarity
+from cosim.operators import build, components, similarity, spanning
 from cosim.operators.export import threshold_pairs
 from cosim.operators.numbering import dense_ids
 from cosim.plans.scoring import ScoredGraph, score_graph
@@ -272,6 +272,17 @@ def largest_cluster_members(spark: SparkSession, data_dir: str, top: int = 10) -
     ).select(F.col("rank").cast("int").alias("rank"), "component", "size", "members")
 
 
+THRESHOLDS = tuple(k / 1000 for k in range(101, 902, 100))
+
+
+def clusters_by_threshold(spark: SparkSession, data_dir: str, thresholds: tuple[float, ...] = THRESHOLDS) -> DataFrame:
+    """Clusters of the labels joined by pairs above each threshold: ``(t, label, cluster, size)``."""
+    counts = record_counts(spark, data_dir)
+    pairs = score_counts(counts, CAP, unique=True).scores().select("i", "j", F.col("similarity").alias("weight"))
+    forest = spanning.maximum_spanning_forest(pairs.where(F.col("weight") > min(thresholds)))
+    return spanning.clusters_at(forest, build.label_masses(counts).select("label"), thresholds)
+
+
 def _cluster_export(spark: SparkSession, data_dir: str):
     counts = record_counts(spark, data_dir)
     scored = score_counts(counts, CAP, unique=True)
