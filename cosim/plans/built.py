@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cosim.operators import build, components, similarity, spanning
+from cosim.operators import alike, build, components, similarity, spanning
 from cosim.operators.export import threshold_pairs
 from cosim.operators.numbering import dense_ids
 from cosim.plans.scoring import ScoredGraph, score_graph
@@ -97,6 +97,19 @@ def exact_similarity_unpruned(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_scores(record_counts(spark, data_dir))
 
 
+def interchangeable_objects(spark: SparkSession, data_dir: str, limit: float = 0.501) -> DataFrame:
+    """All label pairs more than half alike on the unpruned graph, with the counts behind them."""
+    counts = record_counts(spark, data_dir)
+    pairs = alike.pairs_above(build.conditional_edges(counts), limit)
+    seen = build.focus_counts(counts)
+    return (
+        labelled(pairs, "similarity", "shared_contexts")
+        .join(seen.toDF("label_i", "count_i"), "label_i")
+        .join(seen.toDF("label_j", "count_j"), "label_j")
+        .select("label_i", "label_j", "similarity", "shared_contexts", "count_i", "count_j")
+    )
+
+
 def pruning_error_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores at cap 20 against the exact scores of the same pairs."""
     counts = record_counts(spark, data_dir)

@@ -48,11 +48,15 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def _newest_marker(spark: SparkSession, path: str) -> int:
-    """Number of the newest marker of ``path``, 0 if there is none."""
+def _marker_numbers(spark: SparkSession, path: str) -> list[int]:
     folder, _, name = path.rpartition("/")
     numbers = [n[len(name) + 1 :] for n in list_names(spark, folder) if n.startswith(f"{name}-")]
-    return max((int(n) for n in numbers if n.isdigit()), default=0)
+    return sorted(int(n) for n in numbers if n.isdigit())
+
+
+def _newest_marker(spark: SparkSession, path: str) -> int:
+    """Number of the newest marker of ``path``, 0 if there is none."""
+    return max(_marker_numbers(spark, path), default=0)
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
@@ -74,8 +78,15 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """Text of the newest marker of ``path``, or None."""
     number = _newest_marker(spark, path)
-    if number == 0:
-        return None
+    return _marker_text(spark, path, number) if number else None
+
+
+def read_markers(spark: SparkSession, path: str) -> list[str]:
+    """Texts of all markers of ``path``, oldest first."""
+    return [_marker_text(spark, path, number) for number in _marker_numbers(spark, path)]
+
+
+def _marker_text(spark: SparkSession, path: str, number: int) -> str:
     fs, p = _fs(spark, f"{path}-{number:012d}")
     jvm = spark.sparkContext._jvm
     stream = fs.open(p)

@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = (
     "pair_records pair_lines graph_vertices graph_edges graph_lines cluster_assignments "
-    "pair_judgments documents lineitem events"
+    "pair_judgments documents orders lineitem events"
 ).split()
 
 
