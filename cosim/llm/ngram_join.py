@@ -403,7 +403,10 @@ def keep_one_of_each_group(documents: DataFrame, width: int = 5, percent: int =
     document of a smaller ``doc_id``.  Rows without a ``doc_id`` stay."""
     components = ngram_components(documents, width, percent)
     gone = components.where("component_id <> doc_id").select("doc_id")
-    return documents.join(gone, "doc_id", "left_anti").select(documents.columns)
+    # Most documents stay, and the bitmap tells so of nearly all of them without a shuffle.
+    bits = _id_bits(gone)
+    maybe = _maybe_in(documents, bits, True).join(gone, "doc_id", "left_anti").select(documents.columns)
+    return _maybe_in(documents, bits, False).unionByName(maybe)
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

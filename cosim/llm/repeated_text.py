@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cosim.llm.shingles import run_hashes, text_chunks, word_bounds, word_hashes
-from cosim.llm.spans import replace_spans
+from cosim.llm.spans import replace_spans, text_hash
 from cosim.session import fresh_dir
 from cosim.sources.tables import read_table
 
@@ -167,7 +167,8 @@ def repeated_spans(documents: DataFrame, least_words: int = 25, least_line: int
 
 def remove_repeats(documents: DataFrame, least_words: int = 25, least_line: int = 3) -> DataFrame:
     """``documents`` without the spans that occurred earlier."""
-    return replace_spans(documents, repeated_spans(documents, least_words, least_line), "")
+    spans = repeated_spans(documents, least_words, least_line)
+    return replace_spans(documents, spans.join(documents.select("doc_id", text_hash().alias("text_hash")), "doc_id"), "")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

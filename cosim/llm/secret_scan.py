@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cosim.llm.spans import matches, replace_spans
+from cosim.llm.spans import matches, replace_spans, text_hash
 from cosim.sources.tables import read_table
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
@@ -114,20 +114,23 @@ def fit_secret_forest(findings: DataFrame) -> RandomForestClassificationModel:
 def find_secrets(
     documents: DataFrame, model: RandomForestClassificationModel, path: str | None = None, threshold: float = 0.5
 ) -> DataFrame:
-    """``(doc_id, start, end, value, score)`` for every secret in every whole text.
+    """``(doc_id, text_hash, start, end, value, score)`` for every secret in every whole text.
 
     ``path`` names the column with the path of the text, if there is one.  Null
     and empty texts hold nothing; a repeated row reports its secrets again.
     """
     where = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
-    found = documents.select("doc_id", where.alias("path"), F.explode(matches(F.col("text"), CANDIDATE, CONTEXT)).alias("m"))
-    scored = model.transform(_assembled(found.select("doc_id", "path", "m.*")))
+    found = documents.select("doc_id", text_hash().alias("text_hash"), where.alias("path"), F.explode(matches(F.col("text"), CANDIDATE, CONTEXT)).alias("m"))
+    scored = model.transform(_assembled(found.select("doc_id", "text_hash", "path", "m.*")))
     scored = scored.withColumn("score", vector_to_array("probability")[1])
-    return scored.where(F.col("score") >= threshold).select("doc_id", "start", "end", "value", "score")
+    return scored.where(F.col("score") >= threshold).select("doc_id", "text_hash", "start", "end", "value", "score")
 
 
 def redact_secrets(documents: DataFrame, findings: DataFrame | None = None, path: str | None = None) -> DataFrame:
-    """``documents`` with every secret replaced by ``<secret>``; no document is dropped."""
+    """``documents`` with every secret replaced by ``<secret>``; no document is dropped.
+
+    Rows with a null or repeated ``doc_id`` are each redacted by their own text.
+    """
     model = fit_secret_forest(findings if findings is not None else template_findings(documents.sparkSession))
     return replace_spans(documents, find_secrets(documents, model, path), "<secret>")
 

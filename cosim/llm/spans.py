@@ -38,16 +38,23 @@ def matches(text: Column, pattern: str, before: int = 0, needs: str = "[0-9]") -
     return F.when(text.rlike(needs) & text.rlike(pattern), F.aggregate(found, state, add, lambda s: s["rows"])).otherwise(empty)
 
 
+def text_hash() -> Column:
+    return F.xxhash64("text")
+
+
 def replace_spans(documents: DataFrame, spans: DataFrame, replacement: str) -> DataFrame:
     """``documents`` with the text of each span replaced; ``n_chars``, if there, follows.
 
-    ``spans`` has ``doc_id, start, end`` and must not overlap within a document;
-    equal spans count once.  Documents without spans stay as they are.
+    ``spans`` has ``doc_id, text_hash, start, end``, the hash as :func:`text_hash` gives
+    it, and must not overlap within a text; equal spans count once.  So rows that share
+    a null or repeated ``doc_id`` only get the spans of their own text.  Documents
+    without spans and null texts stay as they are.
     """
-    by_document = spans.groupBy(F.col("doc_id").alias("_doc")).agg(
+    by_document = spans.groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_spans")
     )
-    joined = documents.join(by_document, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (text_hash() == F.col("_hash"))
+    joined = documents.join(by_document, same, "left")
     state = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
 
     def keep(s: Column, x: Column) -> Column:

@@ -78,6 +78,23 @@ def test_mix_holds_rows_without_id_and_equal_rows(spark):
     assert sorted(r.text for r in mixed.collect()) == sorted(2 * [r.text for r in docs.collect()])
 
 
+def test_mix_takes_columns_of_any_name(spark):
+    docs = documents(spark, ODD).withColumns({name: F.lit(7) for name in ("size", "taken", "key", "c", "cut", "words", "column_0")})
+    mixed = mixed_documents(docs, share=1.0)
+    assert mixed.columns == docs.columns and {r["size"] for r in mixed.collect()} == {7}
+    assert sorted(r.text for r in mixed.collect()) == sorted(t for t in ODD if t and t.strip())
+
+
+def test_secrets_are_replaced_in_their_own_text_only(spark):
+    # Made-up credentials for the test.
+    secret = "password=" + "9f3a7c1b5e8d2046" * 2
+    texts = [f"start {secret} end", "An ordinary sentence that holds no credential at all", f"{secret}", None, "x"]
+    docs = documents(spark, texts + texts)
+    for doc_id in (F.lit(None).cast("long"), F.lit(3).cast("long"), F.col("doc_id")):
+        got = [r.text for r in redact_secrets(docs.withColumn("doc_id", doc_id)).collect()]
+        assert sorted(got, key=str) == sorted(2 * ["start password=<secret> end", texts[1], "password=<secret>", None, "x"], key=str)
+
+
 def test_sequences_hold_every_piece_without_gaps(spark):
     lengths = [1, 1, 2, 3, 5, 5, 6, 7, 8, 9, 10, 10, 4, 4, 4]
     pieces = spark.createDataFrame([(i // 2, i % 2, n) for i, n in enumerate(lengths)], "doc_id long, piece int, length long")
