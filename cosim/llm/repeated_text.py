@@ -131,7 +131,8 @@ def repeated_spans(documents: DataFrame, least_words: int = 25, least_line: int
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     folder = fresh_dir(spark, "stretches")
     _stretches(texts, least_words, least_line).write.parquet(folder)
-    stretches = spark.read.parquet(folder)
+    # Counting and joining by digest share one exchange.
+    stretches = spark.read.parquet(folder).repartition("digest")
     recurring = stretches.groupBy("digest").agg(
         F.count(F.lit(1)).alias("uses"), (F.min("whole") == F.max("whole")).alias("as_one")
     ).where("uses > 1").select("digest", "as_one")
@@ -142,7 +143,7 @@ def repeated_spans(documents: DataFrame, least_words: int = 25, least_line: int
     )
     folder = fresh_dir(spark, "pieces")
     _pieces(texts.join(by_document, "doc_id")).write.parquet(folder)
-    pieces = spark.read.parquet(folder)
+    pieces = spark.read.parquet(folder).repartition("digest")
     kept = pieces.groupBy("digest").agg(F.min(F.struct("doc_id", "at")).alias("kept"))
     # A run that overlaps its own first occurrence is part of it.
     later = pieces.join(kept, "digest").where(
