@@ -13,6 +13,7 @@ for single words, so every character is widened to four bytes first.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -20,8 +21,9 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cosim.llm.groups import keep_batches_small
@@ -32,7 +34,6 @@ LEVEL = 9
 GRAM = 5
 CHANCE = 0.1
 ORDINARY_CHARS = 14_000
-TOXIC_CHARS = 8_000
 LONGEST_WINDOW = 24
 KNOWN_WORDS = 200_000
 
@@ -132,7 +133,7 @@ def fit_toxicity(labelled: list[tuple[str | None, int]]) -> ToxicityModel:
     ordinary = " ".join(sorted(uses[0], key=lambda w: (-uses[0][w], w)))[:ORDINARY_CHARS] or " "
     passages = _toxic_passages(uses[1], uses[0], max(total[1], 1), max(total[0], 1))
     # Later dictionary content is cheaper to refer to, so the most used comes last.
-    toxic = "|".join(sorted(passages, key=lambda p: (passages[p], p)))[-TOXIC_CHARS:] or "|"
+    toxic = "|".join(sorted(passages, key=lambda p: (passages[p], p))) or "|"
     model = ToxicityModel(ordinary, toxic)
     if min(total) == 0:
         return model
@@ -145,25 +146,30 @@ def fit_toxicity(labelled: list[tuple[str | None, int]]) -> ToxicityModel:
     return model
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: int) -> list[tuple[str | None, int]]:
-    """Up to ``most`` labelled texts of each class, chosen by a hash of ``doc_id``.
+def fit_on_sample(documents: DataFrame, labels: DataFrame, most: int = 2_000) -> ToxicityModel:
+    """Fit on up to ``most`` labelled documents of each class, chosen by a hash of ``doc_id``.
 
-    The bound keeps fitting on the driver the same size for any corpus.
+    The bound keeps the fit, which is one task, the same size for any corpus.  Only the
+    model reaches the driver.
     """
-    known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("label"))
     chosen = known.where("label = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).unionByName(
         known.where("label = 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     )
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").collect()
-    return [(r["text"], r["label"]) for r in sorted(rows, key=lambda r: r["doc_id"])]
+    rows = documents.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
 
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = sorted((r for batch in batches for r in batch.to_pylist()), key=lambda r: (r["doc_id"], r["text"] or ""))
+        model = fit_toxicity([(r["text"], r["label"]) for r in sample])
+        yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``documents`` with a column ``score`` from 0 to 1, for every row.
+    fitted = rows.repartition(1).mapInArrow(fit, "model binary").collect()
+    return pickle.loads(fitted[0]["model"]) if fitted else fit_toxicity([])
 
-    A null or empty text scores as a text without toxic windows.
-    """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+def toxicity(spark: SparkSession, model: ToxicityModel) -> Column:
+    """Score of the column ``text`` from 0 to 1; a null or empty text scores as one without toxic windows."""
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -171,13 +177,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         for texts in batches:
             yield pd.Series([scorer(t) for t in texts], dtype="float64")
 
-    return documents.withColumn("score", score(F.col("text").cast("string")))
+    return score(F.col("text").cast("string"))
 
 
 def keep_ordinary(documents: DataFrame, labels: DataFrame, threshold: float = 0.7, most: int = 2_000) -> DataFrame:
-    """``documents`` without those that score ``threshold`` or more."""
-    model = fit_toxicity(labelled_sample(documents, labels, "toxic", most))
-    return score_toxicity(documents, model).where(F.col("score") < threshold).select(documents.columns)
+    """``documents`` without those that score ``threshold`` or more; all columns stay as they are."""
+    model = fit_on_sample(documents, labels, most)
+    return documents.where(toxicity(documents.sparkSession, model) < threshold)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,8 +192,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents", "doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     labels = read_table(spark, data_dir, "labels", "doc_id", "toxic").where(~held_out)
-    model = fit_toxicity(labelled_sample(documents, labels, "toxic", 2_000))
-    scored = score_toxicity(documents, model)
+    scored = documents.withColumn("score", toxicity(spark, fit_on_sample(documents, labels)))
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )

@@ -17,7 +17,7 @@ from cosim.llm.personal_data import find_personal_data
 from cosim.llm.quality import fit_quality, score_quality, text_statistics
 from cosim.llm.repeated_text import remove_repeats, repeated_spans
 from cosim.llm.secret_scan import redact_secrets
-from cosim.llm.toxicity import fit_toxicity, score_toxicity
+from cosim.llm.toxicity import fit_toxicity, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -182,7 +182,7 @@ def test_classifiers_separate_held_out_texts(spark):
     rude = [(f"the grumblefit {words(k, 20)} day", 1) for k in range(60)]
     model = fit_toxicity(kind[:40] + rude[:40])
     texts = [t for t, _ in kind[40:] + rude[40:]] + [None, ""]
-    scores = [r.score for r in score_toxicity(documents(spark, texts), model).orderBy("doc_id").collect()]
+    scores = [r.score for r in documents(spark, texts).withColumn("score", toxicity(spark, model)).orderBy("doc_id").collect()]
     assert max(scores[:20] + scores[40:]) < 0.7 <= min(scores[20:40])
 
     junk = [f"###$$$ {'!! '.join(['SPAM'] * (k + 5))}" for k in range(60)]
