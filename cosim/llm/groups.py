@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -56,6 +57,16 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int =
         yield table, np.append(group_starts(table, keys), table.num_rows)
 
 
+def releasing(batches: Iterator) -> Iterator:
+    """``batches``; after the last, free memory goes back to the system.
+
+    Spark keeps Python workers for later tasks, beside stages that need the memory.
+    """
+    yield from batches
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def group_starts(table: pa.Table, keys: list[str]) -> np.ndarray:
     new = np.zeros(table.num_rows, dtype=bool)
     new[:1] = True

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cosim.llm.groups import Forest, small_batches, whole_groups
+from cosim.llm.groups import Forest, releasing, small_batches, whole_groups
 from cosim.llm.shingles import shingle_sets
 from cosim.operators.components import connected_components
 from cosim.session import fresh_dir
@@ -137,7 +137,7 @@ def _profiles(texts: DataFrame, width: int, percent: int, frequent: np.ndarray)
                     ["doc_id", "n", "set_a", "set_b", "sketch", "wide", "prefix", "small"],
                 )
 
-    return texts.mapInArrow(profile, _PROFILE)
+    return texts.mapInArrow(lambda batches: releasing(profile(batches)), _PROFILE)
 
 
 def _bit(column: str = "doc_id") -> Column:
@@ -282,7 +282,7 @@ def _counted_links(rows: DataFrame, percent: int) -> DataFrame:
                         forest.join(a + k, a + k + 1 + j)
             yield _edges(ids, forest.links)
 
-    return rows.mapInArrow(link, "i long, j long").distinct()
+    return rows.mapInArrow(lambda batches: releasing(link(batches)), "i long, j long").distinct()
 
 
 def _elements(texts: DataFrame, width: int) -> DataFrame:
@@ -296,7 +296,7 @@ def _elements(texts: DataFrame, width: int) -> DataFrame:
                 )
 
     return texts.select("doc_id", "family", "text").mapInArrow(
-        sets, "doc_id long, family long, n long, elements array<long>"
+        lambda batches: releasing(sets(batches)), "doc_id long, family long, n long, elements array<long>"
     )
 
 

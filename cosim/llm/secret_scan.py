@@ -132,7 +132,10 @@ def redact_secrets(documents: DataFrame, findings: DataFrame | None = None, path
     Rows with a null or repeated ``doc_id`` are each redacted by their own text.
     """
     model = fit_secret_forest(findings if findings is not None else template_findings(documents.sparkSession))
-    return replace_spans(documents, find_secrets(documents, model, path), "<secret>")
+    # Most texts hold no candidate and stay where they are.
+    suspicious = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
+    some = documents.where(suspicious)
+    return documents.where(~suspicious).unionByName(replace_spans(some, find_secrets(some, model, path), "<secret>"))
 
 
 def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:

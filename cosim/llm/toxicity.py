@@ -26,7 +26,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cosim.llm.groups import keep_batches_small
+from cosim.llm.groups import keep_batches_small, releasing
 from cosim.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
@@ -163,7 +163,7 @@ def fit_on_sample(documents: DataFrame, labels: DataFrame, most: int = 2_000) ->
         model = fit_toxicity([(r["text"], r["label"]) for r in sample])
         yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
 
-    fitted = rows.repartition(1).mapInArrow(fit, "model binary").collect()
+    fitted = rows.repartition(1).mapInArrow(lambda batches: releasing(fit(batches)), "model binary").collect()
     return pickle.loads(fitted[0]["model"]) if fitted else fit_toxicity([])
 
 
