@@ -28,9 +28,13 @@ def small_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
         spark.conf.set(_BATCH_BYTES, before)
 
 
-def keep_batches_small(spark: SparkSession, size: str = "4m") -> None:
-    """As ``small_batches``, from now on: for frames that the caller runs later."""
+def keep_batches_small(spark: SparkSession, size: str = "4m", rows: int = 512) -> None:
+    """As ``small_batches``, from now on: for frames that the caller runs later.
+
+    Parquet files are read ``rows`` rows at a time then, since Spark holds whole batches of texts.
+    """
     spark.conf.set(_BATCH_BYTES, size)
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", rows)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int = 20_000) -> Iterator[tuple[pa.Table, np.ndarray]]:
