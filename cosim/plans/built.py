@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cosim.operators import alike, build, components, similarity, spanning
 from cosim.operators.export import threshold_pairs
 from cosim.operators.numbering import dense_ids
-from cosim.plans.scoring import ScoredGraph, score_graph
+from cosim.plans.scoring import ScoredGraph, score_graph, scores_of
 from cosim.plans.records import record_counts
 from cosim.session import fresh_dir, materialize
 from cosim.sources import writers
@@ -93,6 +93,13 @@ def exact_scores_of(pairs: DataFrame, counts: DataFrame) -> DataFrame:
     return labelled(similarity.exact_similarity_of(asked, materialize(edges)), "shared_contexts", "similarity")
 
 
+def capped_scores_of(pairs: DataFrame, counts: DataFrame, cap: int = CAP) -> DataFrame:
+    """The rows of :func:`capped_scores_of_counts` for the given label pairs only."""
+    _, edges = label_graph(counts, unique=True)
+    asked = pairs.select(F.col("label_i").alias("i"), F.col("label_j").alias("j"))
+    return labelled(scores_of(asked, edges, cap), "similarity", "error")
+
+
 def exact_similarity_unpruned(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_scores(record_counts(spark, data_dir))
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cosim.plans.built import capped_scores, exact_scores_of
+from cosim.plans.built import capped_scores_of, exact_scores_of
 from cosim.plans.records import record_counts
 from cosim.session import materialize
 from cosim.sources import tables
@@ -34,8 +34,8 @@ def judged_pairs(judgments: DataFrame) -> DataFrame:
 
 def scored_judgments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judged pairs with their capped score (null when unscored)."""
-    judged = judged_pairs(tables.read_table(spark, data_dir, "pair_judgments"))
-    scores = capped_scores(spark, data_dir).select("label_i", "label_j", "similarity", "error")
+    judged = materialize(judged_pairs(tables.read_table(spark, data_dir, "pair_judgments")))
+    scores = capped_scores_of(judged, record_counts(spark, data_dir))
     return judged.join(scores, ["label_i", "label_j"], "left")
 
 

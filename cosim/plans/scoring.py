@@ -62,6 +62,21 @@ def prune_graph(
     return prune.prune_by_weight(prune.edge_triplets(edges, vertices), vertex_range, edge_range)
 
 
+def scores_of(pairs: DataFrame, edges: DataFrame, cap: int) -> DataFrame:
+    """``(i, j, similarity, error)`` in cap mode of the given ``(i, j)`` alone.
+
+    The values are those of :func:`score_graph` without vertices; pairs that share
+    no kept destination are left out, as they are there.
+    """
+    kept, discarded = prune_graph(materialize(edges), None, cap)
+    kept = materialize(kept)
+    masses = prune.vertex_masses(kept, discarded)
+    terms = similarity.exact_similarity_of(pairs, kept).where("shared_contexts > 0").withColumnRenamed("similarity", "overlap")
+    for side in ("i", "j"):
+        terms = terms.join(masses.toDF(side, f"kept_{side}", f"discarded_{side}"), side)
+    return similarity.scores(terms)
+
+
 def score_graph(
     edges: DataFrame,
     vertices: DataFrame | None,

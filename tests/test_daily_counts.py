@@ -32,6 +32,30 @@ def test_late_records_are_kept_apart(spark, files_per_batch):
     assert spark.read.parquet(f"{out}/closed").count() > 0
 
 
+def test_records_delivered_out_of_order_are_not_lost(spark):
+    landing, out = fresh_dir(spark, "landing"), fresh_dir(spark, "daily")
+    rows = [(k, k, "a", "b", 1, START + timedelta(days=d), START + timedelta(days=d)) for k, d in enumerate((20, 40, 60, 25, 0))]
+    for row in rows + [rows[0]]:
+        spark.createDataFrame([row], jobs.RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    result = jobs.daily_pair_counts(spark, landing, out, 1).collect()
+    late = [r.rec_id for r in spark.read.parquet(f"{out}/late").collect()]
+    # Every record is in one of both places, the copy in none.
+    assert sum(r.records for r in result) + len(late) == 5
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin"])
+def test_lag_ignores_clock_changes(spark, zone):
+    landing, before = fresh_dir(spark, "landing"), spark.conf.get("spark.sql.session.timeZone")
+    row = (1, 1, "a", "b", 1, datetime(2026, 3, 28, 12, 0, 0, 500_000), datetime(2026, 3, 29, 12, 0, 1))
+    spark.createDataFrame([row], jobs.RECORD_SCHEMA).write.mode("append").parquet(landing)
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        (got,) = jobs.batch_arrival_lag(spark, landing, fresh_dir(spark, "lag")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (got.late_records, got.max_lag_seconds) == (1, 86_400)
+
+
 def test_a_marker_is_never_replaced(spark):
     from cosim.sources import storage
 
