@@ -61,9 +61,13 @@ def _of_form(text: Column, kind: str, order: int) -> Column:
 
 
 def _pattern(before: Column) -> Column:
-    """The last two words before a token, null if there are fewer."""
-    words = F.regexp_extract(F.lower(before), r"([^\s]+)\s+([^\s]+)\s*$", 0)
-    return F.when(F.length(words) > 0, F.regexp_replace(F.trim(words), r"\s+", " "))
+    """The last two words before a token, or the only one; null if there is none.
+
+    Words that hold a digit or @ are other data of a list or form and become ``#``.
+    """
+    words = F.regexp_extract(F.lower(before), r"(?:[^\s]+\s+)?[^\s]+\s*$", 0)
+    plain = F.regexp_replace(F.regexp_replace(F.trim(words), r"\s+", " "), r"[^\s]*[0-9@][^\s]*", "#")
+    return F.when(plain.rlike("[^\\s#]"), plain)
 
 
 def discover(instances: DataFrame, rounds: int = 3, least_uses: int = 5, confidence: float = 0.8) -> DataFrame:

@@ -1,7 +1,8 @@
 """Find credentials in text: a wide pattern proposes, a random forest disposes.
 
-Every long run of letters and digits that holds a digit is a candidate.  Most are
-checksums, ids, numbers or names.  The forest learns to tell them from secrets by
+Every long run of letters and digits that holds a digit is a candidate, and every
+value of 8 or more characters that is assigned to a word such as "password".  Most
+are checksums, ids, numbers, names or plain words.  The forest learns to tell them from secrets by
 their length, changes of character class, coverage by dictionary words, the path
 of the text and the words before the candidate.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from cosim.llm.spans import matches, replace_spans, text_hash
 from cosim.sources.tables import read_table
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
+LONG_RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
 CONTEXT = 24
 
 # Words that credentials don't hold but names, paths and placeholders do.
@@ -27,9 +28,16 @@ DICTIONARY = (
     "main branch master index page server client local host service node cluster table report order item part"
 ).split()
 SECRET_WORDS = "password|passwd|pwd|secret|token|api.?key|access.?key|auth|bearer|credential"
+# The sign of assignment is looked for first, as few places have one.
+ASSIGNED = (
+    rf"(?<=[:=][\s\"']{{0,2}})(?<=(?i:{SECRET_WORDS})[\"']?\s?[:=][\s\"']{{0,2}})"
+    r"(?![\s\"'])[^\s\"'`<>,;()\[\]{}]{8,}(?<![.:?])"
+)
+CANDIDATE = f"(?:{ASSIGNED}|{LONG_RUN})"
 DIGEST_WORDS = "commit|sha\\d*|md5|checksum|digest|hash|uuid|guid|revision|etag|id"
 KNOWN_PREFIXES = r"^(AKIA|ASIA|ghp_|gho_|xox[bpas]-|sk_live_|rk_live_|glpat-)"
 DUMMY_PATHS = "test|example|sample|fixture|mock|lock|vendor"
+PATHS = ("", "src/settings.py", "deploy/prod.env", "config/app.yaml", "tests/fixtures/app.yaml", "docs/example.md", "vendor/packages.lock")
 
 
 def features(value: Column, before: Column, path: Column) -> dict[str, Column]:
@@ -44,7 +52,7 @@ def features(value: Column, before: Column, path: Column) -> dict[str, Column]:
         "transitions": F.length(classes) / length,
         "digits": F.regexp_count(value, F.lit("[0-9]")) / length,
         "capitals": F.regexp_count(value, F.lit("[A-Z]")) / length,
-        "signs": F.regexp_count(value, F.lit("[+/_-]")) / length,
+        "signs": F.regexp_count(value, F.lit("[^A-Za-z0-9]")) / length,
         "variety": F.size(F.array_distinct(F.split(value, ""))) / F.least(length, F.lit(36)),
         "covered": 1 - uncovered / length,
         "hexadecimal": flag(value.rlike("^([0-9a-f]+|[0-9A-F]+)$")),
@@ -56,17 +64,19 @@ def features(value: Column, before: Column, path: Column) -> dict[str, Column]:
     }
 
 
-def template_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
+def template_findings(spark: SparkSession, rows_per_form: int = 500) -> DataFrame:
     """Labelled findings ``(value, before, path, secret)`` made from common forms.
 
     For corpora without reviewed findings: random values in the usual forms of
-    credentials, and the usual false alarms.
+    credentials, and the usual false alarms.  One in eight credentials and half of the
+    false alarms lie in paths of tests, examples or foreign packages.
     """
     n = F.col("id")
     digest = F.sha2(n.cast("string"), 512)
     mixed = F.translate(F.base64(F.unhex(digest)), "=\r\n", "")
     capitals = F.upper(F.translate(mixed, "+/", "XY"))
     number = F.translate(digest, "abcdef", "123456")
+    letters = F.translate(digest, "0123456789", "ghiklmnors")
     words = F.array(*[F.lit(w) for w in DICTIONARY])
     word = lambda k: F.element_at(words, (F.pmod(F.xxhash64(n, F.lit(k)), F.lit(len(DICTIONARY))) + 1).cast("int"))
     secret = F.element_at(
@@ -89,11 +99,23 @@ def template_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
         (F.concat_ws("-", word(3), word(4), word(5), cut(number, 1, 3)), plain, 0),
         (F.concat_ws("_", F.lit("your"), word(3), word(4), F.lit("here"), cut(number, 1, 2)), secret, 0),
         (F.concat_ws("/", word(3), word(4), F.concat(word(5), cut(number, 1, 2)), word(6)), plain, 0),
+        (cut(mixed, 8, 15), secret, 1),
+        (F.concat(F.initcap(cut(letters, 4, 8)), cut(number, 2, 4), F.element_at(F.array(*[F.lit(c) for c in ("!", "#", "", "$")]), (n % 4 + 1).cast("int"))), secret, 1),
+        (F.concat(cut(letters, 5, 9), cut(number, 1, 3), word(3), F.lit("!")), secret, 1),
+        (cut(letters, 8, 14), secret, 0),
+        (F.initcap(cut(letters, 8, 14)), secret, 0),
+        (F.concat_ws("_", word(3), word(4)), secret, 0),
     ]
-    kind = F.when(F.lit(False), F.struct(F.lit("").alias("value"), F.lit("").alias("before"), F.lit(0).alias("secret")))
-    for k, (value, before, label) in enumerate(forms):
-        kind = kind.when(n % len(forms) == k, F.struct(value.alias("value"), before.alias("before"), F.lit(label).alias("secret")))
-    return spark.range(rows).select(kind.alias("f")).select("f.*", F.lit("").alias("path")).where("length(value) >= 16")
+    made = F.array(*[
+        F.struct(value.alias("value"), before.alias("before"), F.lit(label).alias("secret")) for value, before, label in forms
+    ])
+    dummy = F.pmod(F.xxhash64("value", F.lit("dummy")), F.lit(8)) < F.when(F.col("secret") == 1, 1).otherwise(4)
+    path = lambda first, many: F.element_at(
+        F.array(*[F.lit(p) for p in PATHS]), (F.pmod(F.xxhash64("value", F.lit("path")), F.lit(many)) + first).cast("int")
+    )
+    return spark.range(rows_per_form).select(F.inline(made)).where("length(value) >= 8").withColumn(
+        "path", F.when(dummy, path(5, 3)).otherwise(path(1, 4))
+    )
 
 
 def _assembled(candidates: DataFrame) -> DataFrame:
@@ -120,7 +142,7 @@ def find_secrets(
     and empty texts hold nothing; a repeated row reports its secrets again.
     """
     where = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
-    found = documents.select("doc_id", text_hash().alias("text_hash"), where.alias("path"), F.explode(matches(F.col("text"), CANDIDATE, CONTEXT)).alias("m"))
+    found = documents.select("doc_id", text_hash().alias("text_hash"), where.alias("path"), F.explode(matches(F.col("text"), CANDIDATE, CONTEXT, "[0-9:=]")).alias("m"))
     scored = model.transform(_assembled(found.select("doc_id", "text_hash", "path", "m.*")))
     scored = scored.withColumn("score", vector_to_array("probability")[1])
     return scored.where(F.col("score") >= threshold).select("doc_id", "text_hash", "start", "end", "value", "score")

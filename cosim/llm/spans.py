@@ -9,13 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Matches of one text are numbered in blocks, as appending to one long array copies it each time.
+BLOCK = 128
+
+
 def matches(text: Column, pattern: str, before: int = 0, needs: str = "[0-9]") -> Column:
     """All leftmost non-overlapping matches of ``pattern`` as an array of
     ``(start, end, value, before)``.
 
-    ``before`` is up to that many characters between the previous match and this
-    one.  ``needs`` is a quickly found part that every match holds.  ``pattern``
-    must not hold capturing groups and not match the empty string.
+    ``before`` is up to that many characters in front of the match, reaching back over
+    one earlier match at most.  ``needs`` is a quickly found part that every match holds.
+    ``pattern`` must not hold capturing groups and not match the empty string.
     """
     # Gap and match tile the text, so running lengths are positions.  \G keeps the
     # scan linear: nothing is tried again after the last match.
@@ -23,19 +27,34 @@ def matches(text: Column, pattern: str, before: int = 0, needs: str = "[0-9]") -
     found = F.arrays_zip(
         F.regexp_extract_all(text, tiled, F.lit(1)).alias("gap"), F.regexp_extract_all(text, tiled, F.lit(2)).alias("value")
     )
-    empty = F.array().cast("array<struct<start:bigint,end:bigint,value:string,before:string>>")
-    state = F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("rows"))
+    row_type = "struct<start:bigint,end:bigint,value:string,before:string>"
+    empty = F.array().cast(f"array<{row_type}>")
 
     def add(s: Column, m: Column) -> Column:
         start = s["at"] + F.length(m["gap"])
         end = start + F.length(m["value"])
-        row = F.struct(
-            start.alias("start"), end.alias("end"), m["value"].alias("value"), F.right(m["gap"], F.lit(before)).alias("before")
+        front = F.right(F.concat(s["last"], m["gap"]), F.lit(before))
+        row = F.struct(start.alias("start"), end.alias("end"), m["value"].alias("value"), front.alias("before"))
+        return F.struct(
+            end.alias("at"), F.right(m["value"], F.lit(before)).alias("last"), F.array_append(s["rows"], row).alias("rows")
         )
-        return F.struct(end.alias("at"), F.array_append(s["rows"], row).alias("rows"))
 
+    def add_block(s: Column, block: Column) -> Column:
+        fresh = F.struct(s["at"].alias("at"), s["last"].alias("last"), empty.alias("rows"))
+        done = F.aggregate(block, fresh, add)
+        # An array of one holds the finished block, so that it is worked out once.
+        return F.transform(
+            F.array(done),
+            lambda d: F.struct(d["at"].alias("at"), d["last"].alias("last"), F.array_append(s["blocks"], d["rows"]).alias("blocks")),
+        )[0]
+
+    start = F.struct(
+        F.lit(0).cast("bigint").alias("at"), F.lit("").alias("last"), F.array().cast(f"array<array<{row_type}>>").alias("blocks")
+    )
+    blocks = lambda f: F.transform(F.sequence(F.lit(1), F.greatest(F.size(f), F.lit(1)), F.lit(BLOCK)), lambda k: F.slice(f, k, BLOCK))
+    numbered = F.transform(F.array(found), lambda f: F.aggregate(blocks(f), start, add_block, lambda s: F.flatten(s["blocks"])))[0]
     # Most texts hold no match; plain searches tell so at a fraction of the cost.
-    return F.when(text.rlike(needs) & text.rlike(pattern), F.aggregate(found, state, add, lambda s: s["rows"])).otherwise(empty)
+    return F.when(text.rlike(needs) & text.rlike(pattern), numbered).otherwise(empty)
 
 
 def text_hash() -> Column:

@@ -17,6 +17,7 @@ from cosim.llm.personal_data import find_personal_data
 from cosim.llm.quality import fit_quality, score_quality, text_statistics
 from cosim.llm.repeated_text import remove_repeats, repeated_spans
 from cosim.llm.secret_scan import redact_secrets
+from cosim.llm.spans import matches
 from cosim.llm.toxicity import fit_toxicity, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -157,6 +158,29 @@ def test_secrets_are_replaced_and_other_text_stays(spark):
     assert got == {0: "see password=<secret> here", 1: texts[1], 2: None, 3: "", 4: "plain text"}
 
 
+def test_short_passwords_are_replaced_and_assigned_words_stay(spark):
+    # Made-up credentials.
+    hidden = {"password=Tr0ub4dor3 x": "password=<secret> x", "pwd=hunter2secret9!": "pwd=<secret>", "db_password: 'kT9#qLm2' y": "db_password: '<secret>' y"}
+    kept = ["password: required", "the token: undefined value", "secret = everybody knows", "ratio=12345678 and time: 10:30:00"]
+    got = {r.doc_id: r.text for r in redact_secrets(documents(spark, list(hidden) + kept)).collect()}
+    assert [got[i] for i in range(len(got))] == list(hidden.values()) + kept
+
+
+def test_matches_are_placed_in_texts_with_many(spark):
+    text = "🙂 " + " ".join(f"no {k}" for k in range(1_000))
+    rows = documents(spark, [text, "a1b22", None]).select("doc_id", F.inline(matches(F.col("text"), "[0-9]+", 9))).collect()
+    expected = [(m.start(), m.end(), m.group()) for m in re.finditer("[0-9]+", text)]
+    assert [(r.start, r.end, r.value) for r in rows if r.doc_id == 0] == expected
+    assert [r.before for r in rows if r.doc_id == 1] == ["a", "1b"]
+
+
+def test_identifiers_in_lists_are_learned(spark):
+    # Made-up addresses and numbers.
+    texts = [f"ref: B{k}7733 mail: user{k}@mail.example.com" for k in range(30)] + ["ref: B997733 mail: k-99812-zz"]
+    spans = {r.doc_id: r.spans for r in find_personal_data(documents(spark, texts)).collect()}[30]
+    assert [(s.kind, texts[30][s.start : s.end]) for s in spans] == [("email", "k-99812-zz")]
+
+
 def test_personal_data_of_known_and_learned_forms(spark):
     # Made-up addresses and numbers; "k-…" has no known form but stands where addresses stand.
     texts = [f"filler customer contact: user{k}@mail.example.com" for k in range(30)] + ["x customer contact: k-99812-zz", None, "🙂 1.2.3.4"]
