@@ -28,3 +28,9 @@ def test_pairs_are_summed_without_a_shuffle(edges):
     plan = similarity.exact_similarity(edges)._jdf.queryExecution().executedPlan().toString()
     after_pairing = plan.split("Generate")[0]
     assert "HashAggregate" in after_pairing and "Exchange" not in after_pairing
+
+
+def test_pruned_graphs_are_scored_without_a_shuffle_of_pairs(spark, edges):
+    masses = edges.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("kept"), F.lit(0.0).alias("discarded"))
+    plan = similarity.score_pruned(edges.drop("extra"), masses)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("Generate")[0]
