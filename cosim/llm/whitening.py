@@ -81,6 +81,10 @@ def _square(upper: np.ndarray, width: int) -> np.ndarray:
     return full + np.triu(full, 1).T
 
 
+# Eigenvalues nearer than this, as a part of the largest entry, are told apart together.
+CLOSE = 1e-6
+
+
 def _groups(values: np.ndarray, gap: float) -> list[np.ndarray]:
     """Positions of values, sorted, whose neighbours lie within ``gap``."""
     order = np.argsort(-values)
@@ -106,7 +110,8 @@ def refined_eigenvectors(matrix: np.ndarray, steps: int = 12) -> tuple[np.ndarra
         values = np.diag(s) / (1 - np.diag(r))
         off = np.abs(s - np.diag(values)).sum(axis=1).max()
         gap = 2 * (off + np.abs(a).sum(axis=1).max() * np.abs(r).sum(axis=1).max())
-        groups = _groups(values, float(gap))
+        # Dividing by smaller distances than CLOSE would blow up rounding errors.
+        groups = _groups(values, max(float(gap), CLOSE))
         together = np.zeros(a.shape, dtype=bool)
         for g in groups:
             together[np.ix_(g, g)] = True
@@ -122,6 +127,8 @@ def refined_eigenvectors(matrix: np.ndarray, steps: int = 12) -> tuple[np.ndarra
         vectors = x
         if step >= 3 and np.abs(change).max() < 1e-17:
             break
+    # The last step may have turned vectors of a group into each other.
+    values = (vectors * (a @ vectors)).sum(axis=0) / (vectors * vectors).sum(axis=0)
     order = np.argsort(-values)
     vectors = vectors[:, order]
     vectors = vectors * np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(len(matrix))])
