@@ -1,5 +1,7 @@
 """Pairs are formed where they are summed up, whatever the in-degrees."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,3 +36,14 @@ def test_pruned_graphs_are_scored_without_a_shuffle_of_pairs(spark, edges):
     masses = edges.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("kept"), F.lit(0.0).alias("discarded"))
     plan = similarity.score_pruned(edges.drop("extra"), masses)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan.split("Generate")[0]
+
+
+def test_names_and_masses_of_sources_are_not_sent_with_every_edge(spark, edges, monkeypatch):
+    monkeypatch.setattr(similarity, "ROWS_PER_TASK", 5000)
+    named = edges.select(F.format_string("source %04d", "src").alias("src"), "dst", "weight")
+    masses = named.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("kept"), F.max("weight").alias("discarded"))
+    found = similarity.score_pruned(named, masses)
+    pairs = similarity.shared_context_pairs(similarity.attach_masses(named, masses), ["r", "d"])
+    columns = ["i", "j", "kept_i", "kept_j", "discarded_i", "discarded_j", F.round("overlap", 9)]
+    assert sorted(found.select(columns).collect()) == sorted(similarity.pair_terms(pairs).select(columns).collect())
+    assert re.search(r"collect_list\(struct\(src, src#\w+, weight, weight#\w+\)", found._jdf.queryExecution().optimizedPlan().toString())
