@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cosim.operators.components import star_edges
 from cosim.operators.records import valid_records
 from cosim.plans.built import month_scores
-from cosim.session import fresh_dir, materialize
+from cosim.session import fresh_dir, save
 from cosim.sources import tables, versioned
 
 CLUSTERS = "label string, cluster string"
@@ -26,7 +26,7 @@ def add_month(spark: SparkSession, root: str, month: str, labels: DataFrame, pai
     saved = versioned.read(spark, root, "clusters")
     old = saved.select("label", "cluster") if saved is not None else spark.createDataFrame([], CLUSTERS)
     new = labels.select("label").distinct().join(old, "label", "left_anti")
-    members = materialize(
+    members = save(
         old.withColumn("previous_cluster", F.col("cluster")).unionByName(
             new.select("label", F.col("label").alias("cluster"), F.lit(None).cast("string").alias("previous_cluster"))
         )
@@ -37,7 +37,7 @@ def add_month(spark: SparkSession, root: str, month: str, labels: DataFrame, pai
         F.col("a").alias("i"), F.col("b").alias("j")
     )
     merged = star_edges(spark, links.distinct(), fresh_dir(spark, "merged-clusters")).toDF("cluster", "into")
-    grown = materialize(
+    grown = save(
         members.join(merged, "cluster", "left").select("label", F.coalesce("into", "cluster").alias("cluster"), "previous_cluster")
     )
     sizes = grown.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
@@ -49,9 +49,9 @@ def add_month(spark: SparkSession, root: str, month: str, labels: DataFrame, pai
 def cluster_history_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = 0.701) -> DataFrame:
     """``(month, label, cluster, size, previous_cluster)``: clusters of all pairs so far, after each month."""
     root = out_dir or fresh_dir(spark, "cluster-history")
-    scores = materialize(month_scores(spark, data_dir).where(F.col("similarity") > threshold).select("month", "label_i", "label_j"))
+    scores = save(month_scores(spark, data_dir).where(F.col("similarity") > threshold).select("month", "label_i", "label_j"))
     records = valid_records(tables.pair_records(spark, data_dir, "rec_id", "context", "focus", "count", "observed_at"))
-    seen = materialize(
+    seen = save(
         records.select(F.date_format("observed_at", "yyyy-MM").alias("month"), F.explode(F.array("context", "focus")).alias("label")).distinct()
     )
     # One row per month reaches the driver.
