@@ -47,3 +47,14 @@ def test_names_and_masses_of_sources_are_not_sent_with_every_edge(spark, edges,
     columns = ["i", "j", "kept_i", "kept_j", "discarded_i", "discarded_j", F.round("overlap", 9)]
     assert sorted(found.select(columns).collect()) == sorted(similarity.pair_terms(pairs).select(columns).collect())
     assert re.search(r"collect_list\(struct\(src, src#\w+, weight, weight#\w+\)", found._jdf.queryExecution().optimizedPlan().toString())
+
+
+def test_only_pairs_with_a_touched_source_are_formed(spark):
+    edges = spark.range(400).select((F.col("id") % 37).alias("src"), (F.col("id") * 7 % 11).alias("dst"), (1 + F.col("id") % 3).cast("double").alias("weight"))
+    edges = edges.dropDuplicates(["src", "dst"]).localCheckpoint()
+    masses = edges.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("kept")).withColumn("discarded", F.lit(0.0))
+    touched = spark.createDataFrame([(3,), (20,)], "src long")
+    every, some = similarity.score_pruned(edges, masses), similarity.score_pruned(edges, masses, touched)
+    columns = ["i", "j", "overlap", "kept_i", "kept_j"]
+    wanted = every.where("i in (3, 20) or j in (3, 20)").select(columns).collect()
+    assert sorted(some.select(columns).collect()) == sorted(wanted) and len(wanted) > 30
