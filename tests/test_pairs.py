@@ -58,3 +58,13 @@ def test_only_pairs_with_a_touched_source_are_formed(spark):
     columns = ["i", "j", "overlap", "kept_i", "kept_j"]
     wanted = every.where("i in (3, 20) or j in (3, 20)").select(columns).collect()
     assert sorted(some.select(columns).collect()) == sorted(wanted) and len(wanted) > 30
+
+
+def test_exact_similarity_sends_numbers_instead_of_names(edges, monkeypatch):
+    sent, form = [], similarity.pairs_in_cells
+    monkeypatch.setattr(similarity, "pairs_in_cells", lambda rows, *args, **named: sent.append(rows) or form(rows, *args, **named))
+    named = edges.select(F.format_string("source %04d", "src").alias("src"), "dst", "weight")
+    found = similarity.exact_similarity(named).select("i", "j", F.round("similarity", 9))
+    terms = similarity.shared_context_pairs(named).groupBy("i", "j").agg(F.round(F.sum(similarity.overlap_term(F.col("w_i"), F.col("w_j"))), 9))
+    assert sorted(found.collect()) == sorted(terms.collect())
+    assert [rows.schema["src"].dataType.simpleString() for rows in sent] == ["bigint"]
