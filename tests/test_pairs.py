@@ -68,3 +68,11 @@ def test_exact_similarity_sends_numbers_instead_of_names(edges, monkeypatch):
     terms = similarity.shared_context_pairs(named).groupBy("i", "j").agg(F.round(F.sum(similarity.overlap_term(F.col("w_i"), F.col("w_j"))), 9))
     assert sorted(found.collect()) == sorted(terms.collect())
     assert [rows.schema["src"].dataType.simpleString() for rows in sent] == ["bigint"]
+
+
+def test_sources_that_share_many_contexts_need_few_cells(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "ROWS_PER_TASK", 2000)
+    edges = spark.range(24_000).select((F.col("id") % 60).alias("src"), F.floor(F.col("id") / 60).alias("dst"), F.lit(0.25).alias("weight"))
+    assert similarity.block_count(edges) <= 12  # by rows alone it would be 27
+    found = similarity.exact_similarity(edges)
+    assert found.count() == 60 * 59 // 2 and found.where("abs(similarity - 100) > 1e-9").isEmpty()
